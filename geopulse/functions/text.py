@@ -14,10 +14,10 @@ nothing in an Arrow batch.
 from __future__ import annotations
 
 import sys
+import unicodedata
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,30 +30,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Tokens are maximal runs of Unicode letters and numbers.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
-_CAPITAL_SIGMA = "Σ"
+def _normalize_one(value: str) -> str:
+    return unicodedata.normalize("NFKC", value).lower()
 
 
 def normalize_arrow(values: pa.Array) -> pa.Array:
     """NFKC, then full lower case, over an Arrow string array (NULLs kept).
 
-    Arrow's lower-casing applies the full mapping (``İ`` becomes ``i`` plus a
-    combining dot) but not the final-sigma rule, so strings still holding a
-    capital sigma after NFKC are lower-cased by Python, which applies it.
+    Python's ``str.lower`` applies the full, locale-independent mapping,
+    including the final-sigma rule and ``İ`` to ``i`` plus a combining dot.
     """
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
-    nfkc = pc.utf8_normalize(values, form="NFKC")
-    lowered = pc.utf8_lower(nfkc)
-    has_sigma = pc.match_substring(nfkc, _CAPITAL_SIGMA)
-    if pc.any(has_sigma).as_py():
-        fixed = [
-            (s.lower() if s is not None else None) if flag else low
-            for s, flag, low in zip(
-                nfkc.to_pylist(), has_sigma.to_pylist(), lowered.to_pylist()
-            )
-        ]
-        lowered = pa.array(fixed, type=values.type)
-    return lowered
+    out = [None if v is None else _normalize_one(v) for v in values.to_pylist()]
+    return pa.array(out, type=pa.string())
 
 
 def normalize_value(value: str | None) -> str | None:
@@ -72,10 +62,18 @@ def _normalize_strings(values: pa.Array) -> pa.Array:
 def _normalize_string_lists(lists: pa.Array) -> pa.Array:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    flat = normalize_arrow(lists.values)
-    return type(lists).from_arrays(
-        lists.offsets, flat, type=pa.list_(pa.string()), mask=lists.is_null()
-    )
+    flat = normalize_arrow(lists.flatten())
+    offsets = pc_offsets(lists)
+    return pa.ListArray.from_arrays(offsets, flat, mask=lists.is_null())
+
+
+def pc_offsets(lists: pa.ListArray) -> pa.Array:
+    """Offsets of a list array rebased to start at zero (slices keep their parent's)."""
+    offsets = lists.offsets
+    first = offsets[0].as_py()
+    if first == 0:
+        return offsets
+    return pa.array([o - first for o in offsets.to_pylist()], type=offsets.type)
 
 
 def _has_non_ascii(text: Column) -> Column:

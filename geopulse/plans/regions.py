@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopulse.operators import filters, frequency
+from geopulse.operators import batch, filters, frequency
 from geopulse.operators.posts import post_view
 from geopulse.sources import tables
 
@@ -96,3 +96,10 @@ k AS (
 SELECT doc_id, distance_m FROM k WHERE distance_m <= radius_m
 """
 
+
+
+def region_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts inside every saved area, each with its own circle and interval."""
+    posts = post_view(tables.tweet_docs(spark, data_dir), with_tags=False)
+    areas_df = tables.watch_areas(spark, data_dir)
+    return batch.region_count_batch(posts, areas_df, tables.load_areas(areas_df))

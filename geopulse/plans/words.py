@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from geopulse.functions.text import REGEX, SUBSTRING, Search
-from geopulse.operators import frequency, matching
+from geopulse.operators import batch, frequency, matching
 from geopulse.operators.posts import post_view
 from geopulse.sources import tables
 
@@ -127,3 +127,19 @@ def word_frequency_by_day_regex(spark: SparkSession, data_dir: str, area_id: int
     search = replace(_search(spark, data_dir, word_id), mode=REGEX)
     posts = _posts(spark, data_dir, search.include_hashtags)
     return frequency.word_frequency_by_day(posts, _area(spark, data_dir, area_id), search)
+
+
+def word_frequency_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences for every pair of saved area and saved search, in one job."""
+    areas_df = tables.watch_areas(spark, data_dir)
+    searches = tables.load_searches(tables.watch_words(spark, data_dir))
+    posts = _posts(spark, data_dir, with_tags=any(s.include_hashtags for s in searches))
+    return batch.word_frequency_batch(posts, areas_df, tables.load_areas(areas_df), searches)
+
+
+def word_frequency_by_day_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily occurrences for every pair of saved area and saved search."""
+    areas = tables.load_areas(tables.watch_areas(spark, data_dir))
+    searches = tables.load_searches(tables.watch_words(spark, data_dir))
+    posts = _posts(spark, data_dir, with_tags=any(s.include_hashtags for s in searches))
+    return batch.word_frequency_by_day_batch(posts, areas, searches)

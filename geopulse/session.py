@@ -8,6 +8,7 @@ never invents one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,14 +38,23 @@ def create_session(app_name: str = "geopulse", master: str | None = None, conf:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local-mode session (one machine,
+    where a local folder is shared by definition) without it gets a fresh
+    temporary folder, set as its checkpoint folder.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        value = tempfile.mkdtemp(prefix="geopulse-")
+        spark.sparkContext.setCheckpointDir(value)
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
