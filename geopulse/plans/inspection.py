@@ -104,6 +104,6 @@ FROM tweet_docs
 
 SCAN_TWEETS_SQL = """
 SELECT doc_id, text, CASE WHEN entities.hashtags IS NULL THEN NULL
-       ELSE list_transform(entities.hashtags, h -> h.text) END AS hashtags
+       ELSE list_transform(entities.hashtags, lambda h: h.text) END AS hashtags
 FROM tweet_docs
 """
