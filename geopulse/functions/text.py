@@ -103,16 +103,42 @@ def _zero_if_null(n: Column) -> Column:
     return F.coalesce(n.cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def count_equal(values: Column, word: str) -> Column:
+    """Elements equal to the word, as the size drop of ``array_remove`` (no lambda)."""
+    return _zero_if_null(F.size(values) - F.size(F.array_remove(values, F.lit(word))))
+
+
 def count_tokens_equal(toks: Column, word: str) -> Column:
     """Tokens equal to the (already normalized) word."""
-    return _zero_if_null(F.size(F.filter(toks, lambda t: t == F.lit(word))))
+    return count_equal(toks, word)
 
 
-def count_tokens_containing(toks: Column, word: str) -> Column:
-    """Tokens containing the word, each token counted once."""
+def count_tokens_containing(toks: Column, word: str, norm_text: Column | None = None, plain: bool | None = None) -> Column:
+    """Tokens containing the word, each token counted once.
+
+    When the word is itself a run of letters and numbers and the normalized
+    text is given, this is one regular-expression pass over the text: a match
+    may only start where a token starts and runs to that token's end, so every
+    containing token matches exactly once, in time linear in the token.
+    A word with any other character is in no token.
+    """
+    if word == "":
+        return _zero_if_null(F.size(toks))
+    if plain is None:
+        plain = is_plain_word(word)
+    if not plain:
+        return F.lit(0).cast("bigint")
+    if norm_text is not None:
+        pattern = "(?<![\\p{L}\\p{N}])[\\p{L}\\p{N}]*?" + word + "[\\p{L}\\p{N}]*+"
+        return _zero_if_null(F.regexp_count(norm_text, F.lit(pattern)))
     return _zero_if_null(F.size(F.filter(toks, lambda t: t.contains(F.lit(word)))))
 
 
+def is_plain_word(word: str) -> bool:
+    """Whether a word is one run of letters and numbers, so a token can contain it."""
+    return word != "" and all(c.isalpha() or c.isnumeric() for c in word)
+
+
 def count_regex_matches(norm_text: Column, pattern: str, valid: bool) -> Column:
     """Non-overlapping left-to-right matches of a Java pattern; 0 for an invalid one."""
     if not valid:
@@ -122,7 +148,7 @@ def count_regex_matches(norm_text: Column, pattern: str, valid: bool) -> Column:
 
 def count_tags_equal(norm_tags: Column, word: str) -> Column:
     """Whole tags equal to the word; NULL tags never match."""
-    return _zero_if_null(F.size(F.filter(norm_tags, lambda h: h == F.lit(word))))
+    return count_equal(norm_tags, word)
 
 
 def count_tags_containing(norm_tags: Column, word: str) -> Column:
@@ -155,6 +181,7 @@ class Search:
     mode: str
     include_hashtags: bool
     valid: bool = True
+    plain: bool | None = None
 
 
 def resolve_mode(match_type: str | None, regex: bool | None) -> str:
@@ -171,7 +198,7 @@ def text_count(norm_text: Column, toks: Column, search: Search) -> Column:
     if search.mode == REGEX:
         return count_regex_matches(norm_text, search.word, search.valid)
     if search.mode == SUBSTRING:
-        return count_tokens_containing(toks, search.word)
+        return count_tokens_containing(toks, search.word, norm_text, search.plain)
     return count_tokens_equal(toks, search.word)
 
 

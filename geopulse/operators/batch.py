@@ -1,15 +1,20 @@
 """Counts for every saved area (and every saved search) in one pass over the posts.
 
-Each post is tested against all areas at once. With a modest number of areas
-the test is one literal expression that yields the array of matching area ids,
-so posts are never joined or shuffled: a post is read, normalized and counted
-once, however many areas contain it, and only per-area partial sums are
-exchanged. Word counts for all searches are computed per post as one column
-each and summed per area, so a post's text is tokenized once for all searches.
-
-With many areas the membership test becomes an equi-join on grid cells: each
-area is expanded to the cells its bounding box covers, each post falls in one
-cell, and the exact circle-and-interval test runs on the joined pairs.
+Membership is a join of posts with a table of area parameters (bounding box,
+millisecond bounds, centre, radius) whose condition is the exact circle and
+interval test; it yields one row per (post, area keeping it).
+
+* Up to ``MAX_BROADCAST_AREAS`` areas, the parameter table (about 100 bytes a
+  row) is broadcast and joined without shuffling the posts: each post is
+  tested against every area by generated code, and only per-area partial
+  aggregates are exchanged.
+* Beyond it, areas are expanded to the grid cells their boxes cover and joined
+  to posts on the cell, so the work per post no longer grows with the number
+  of areas; the exact test runs on the joined pairs.
+
+Word counts for all searches are computed per post before the join, once per
+post however many areas contain it, as one column per search; the join then
+only carries the counts to the areas, where they are summed.
 """
 
 from __future__ import annotations
@@ -22,43 +27,96 @@ from pyspark.sql import functions as F
 from geopulse.functions import geo
 from geopulse.functions.text import Search
 from geopulse.functions.time import utc_day
-from geopulse.operators.filters import interval_predicate, region_predicate
-from geopulse.operators.matching import occurrences_column, with_normalized
+from geopulse.operators.filters import interval_predicate
+from geopulse.operators.matching import occurrences_column, with_normalized, with_tokens
+from geopulse.operators.posts import spread
 from geopulse.sources.tables import Area
 
-# Most areas tested as one literal expression; beyond it, the grid join is used.
-MAX_LITERAL_AREAS = 64
+# Most areas whose parameter table is broadcast; beyond it the grid join is used.
+MAX_BROADCAST_AREAS = 10_000
+# Most areas whose boxes are also applied as one prefilter before the join.
+MAX_PREFILTER_AREAS = 64
 # Grid cell size, in degrees, of the join path.
 CELL_DEG = 1.0
-# Most area-cell rows broadcast to every task on the join path.
+# Most area-cell rows broadcast to every task on the grid path.
 MAX_BROADCAST_CELLS = 2_000_000
 
+PARAM_SCHEMA = (
+    "area_id bigint, start_ms bigint, end_ms bigint, lat_min double, lat_max double, "
+    "lon1_lo double, lon1_hi double, lon2_lo double, lon2_hi double, "
+    "lon0 double, lat0 double, radius_m double, whole boolean"
+)
 
-def area_predicate(area: Area, day: Column | None = None) -> Column:
-    if area.empty:
-        return F.lit(False)
-    return interval_predicate(F.col("timestamp"), area.start_s, area.end_s, day) & region_predicate(
-        F.col("lon"), F.col("lat"), area
-    )
 
+def _covers_sphere(area: Area) -> bool:
+    return float(area.radius_m) >= math.pi * geo.EARTH_RADIUS_M
 
-def _day(posts: DataFrame) -> Column:
-    return F.col("day") if "day" in posts.columns else utc_day(F.col("timestamp"))
+
+def _box(area: Area) -> geo.Box | None:
+    return None if _covers_sphere(area) else geo.bounding_box(area.lon, area.lat, float(area.radius_m))
 
 
-def with_area_ids(posts: DataFrame, areas: list[Area]) -> DataFrame:
-    """Rows kept by at least one area, with ``area_ids``: every area keeping them."""
-    if len(areas) > MAX_LITERAL_AREAS:
-        return _with_area_ids_by_cells(posts, areas)
+def area_parameters(spark: SparkSession, areas: list[Area]) -> DataFrame:
+    """One row of test parameters per area that can keep rows."""
+    rows = []
+    for a in areas:
+        if a.empty:
+            continue
+        box = _box(a)
+        lat_min, lat_max = (-90.0, 90.0) if box is None else (box.lat_min, box.lat_max)
+        ranges = ((-180.0, 180.0),) if box is None or box.lon_ranges is None else box.lon_ranges
+        (lo1, hi1), (lo2, hi2) = ranges[0], (ranges[1] if len(ranges) > 1 else (1.0, -1.0))
+        rows.append(
+            (a.area_id, a.start_s * 1000, a.end_s * 1000, lat_min, lat_max, lo1, hi1, lo2, hi2,
+             float(a.lon), float(a.lat), float(a.radius_m), _covers_sphere(a))
+        )
+    return literal_table(spark, rows, PARAM_SCHEMA)
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of driver-side values as a JVM literal (no Python tasks to read it)."""
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    types = [part.strip().split(" ", 1)[1] for part in schema.split(",")]
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(row, names, types)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def _keeps(p: dict[str, Column], lon: Column, lat: Column, ms: Column) -> Column:
+    """The exact circle-and-interval test of a post against one area's parameters."""
+    in_time = ms.between(p["start_ms"], p["end_ms"])
+    in_box = lat.between(p["lat_min"], p["lat_max"]) & (
+        lon.between(p["lon1_lo"], p["lon1_hi"]) | lon.between(p["lon2_lo"], p["lon2_hi"])
+    )
+    near = p["whole"] | (geo.haversine_m(lon, lat, p["lon0"], p["lat0"]) <= p["radius_m"])
+    return in_time & in_box & near
+
+
+def prefilter(posts: DataFrame, areas: list[Area]) -> DataFrame:
+    """Posts that some area could keep: valid point, inside the union of intervals
+    (pushed to the scan) and, for a modest number of areas, of boxes."""
+    live = [a for a in areas if not a.empty]
+    if not live:
+        return posts.where(F.lit(False))
+    lon, lat = F.col("lon"), F.col("lat")
     day = F.col("day") if "day" in posts.columns else None
-    tests = [(a, area_predicate(a, day)) for a in areas if not a.empty]
-    if not tests:
-        return posts.where(F.lit(False)).withColumn("area_ids", F.array().cast("array<bigint>"))
-    any_kept = tests[0][1]
-    for _, t in tests[1:]:
-        any_kept = any_kept | t
-    ids = F.array(*[F.when(t, F.lit(a.area_id).cast("bigint")) for a, t in tests])
-    return posts.where(any_kept).withColumn("area_ids", F.filter(ids, lambda x: x.isNotNull()))
+    span = interval_predicate(F.col("timestamp"), min(a.start_s for a in live), max(a.end_s for a in live), day)
+    pred = span & geo.valid_point(lon, lat)
+    if len(live) <= MAX_PREFILTER_AREAS:
+        boxes = None
+        for a in live:
+            box = _box(a)
+            test = F.lit(True) if box is None else geo.box_predicate(lon, lat, box)
+            boxes = test if boxes is None else (boxes | test)
+        pred = pred & boxes
+    return posts.where(pred)
+
+
+def _cell(value: Column, offset: float, count: int) -> Column:
+    return F.least(F.floor((value + F.lit(offset)) / F.lit(CELL_DEG)), F.lit(count - 1)).cast("int")
 
 
 def _area_cells(spark: SparkSession, areas: list[Area]) -> DataFrame:
@@ -68,50 +126,61 @@ def _area_cells(spark: SparkSession, areas: list[Area]) -> DataFrame:
     for a in areas:
         if a.empty:
             continue
-        box = geo.bounding_box(a.lon, a.lat, a.radius_m)
+        box = _box(a)
         lat_lo, lat_hi = (-90.0, 90.0) if box is None else (box.lat_min, box.lat_max)
         lon_ranges = ((-180.0, 180.0),) if box is None or box.lon_ranges is None else box.lon_ranges
-        lat_cells = range(max(0, math.floor((lat_lo + 90) / CELL_DEG)), min(n_lat - 1, math.floor((lat_hi + 90) / CELL_DEG)) + 1)
+        lat_cells = range(
+            max(0, math.floor((lat_lo + 90) / CELL_DEG)), min(n_lat - 1, math.floor((lat_hi + 90) / CELL_DEG)) + 1
+        )
         for lo, hi in lon_ranges:
-            lon_cells = range(max(0, math.floor((lo + 180) / CELL_DEG)), min(n_lon - 1, math.floor((hi + 180) / CELL_DEG)) + 1)
+            lon_cells = range(
+                max(0, math.floor((lo + 180) / CELL_DEG)), min(n_lon - 1, math.floor((hi + 180) / CELL_DEG)) + 1
+            )
             rows.extend((a.area_id, i, j) for i in lat_cells for j in lon_cells)
     return spark.createDataFrame(rows, "area_id bigint, cell_lat int, cell_lon int").distinct()
 
 
-def _cell(value: Column, offset: float, count: int) -> Column:
-    return F.least(F.floor((value + F.lit(offset)) / F.lit(CELL_DEG)), F.lit(count - 1)).cast("int")
 
+def area_pairs(posts: DataFrame, areas: list[Area]) -> DataFrame:
+    """One row per (post, area keeping it): the post's columns plus ``area_id``.
 
-def _with_area_ids_by_cells(posts: DataFrame, areas: list[Area]) -> DataFrame:
+    ``posts`` needs ``timestamp``, ``lon`` and ``lat``; apply :func:`prefilter`
+    first to cut rows no area keeps.
+    """
     spark = posts.sparkSession
-    cells = _area_cells(spark, areas)
-    n_cells = cells.count()
-    if n_cells <= MAX_BROADCAST_CELLS:
+    params = area_parameters(spark, areas)
+    q = posts.withColumn("_ms", F.unix_millis(F.col("timestamp"))).alias("_q")
+    cols = [F.col(f"_q.{c}") for c in posts.columns]
+    lon, lat, ms = F.col("_q.lon"), F.col("_q.lat"), F.col("_q._ms")
+    if len(areas) <= MAX_BROADCAST_AREAS:
+        p = {c: F.col(f"_p.{c}") for c in params.columns}
+        joined = q.join(F.broadcast(params.alias("_p")), _keeps(p, lon, lat, ms), "inner")
+        return joined.select(*cols, F.col("_p.area_id").alias("area_id"))
+    cells = _area_cells(spark, areas).join(params, "area_id")
+    if cells.count() <= MAX_BROADCAST_CELLS:
         cells = F.broadcast(cells)
-    keyed = posts.where(geo.valid_point(F.col("lon"), F.col("lat"))).withColumns(
+    keyed = q.withColumns(
         {
-            "cell_lat": _cell(F.col("lat"), 90.0, int(180 / CELL_DEG)),
-            "cell_lon": _cell(F.col("lon"), 180.0, int(360 / CELL_DEG)),
-            "_row": F.monotonically_increasing_id(),
+            "_cell_lat": _cell(F.col("_q.lat"), 90.0, int(180 / CELL_DEG)),
+            "_cell_lon": _cell(F.col("_q.lon"), 180.0, int(360 / CELL_DEG)),
         }
-    )
-    pairs = keyed.join(cells, ["cell_lat", "cell_lon"])
-    by_id = {a.area_id: a for a in areas}
-    exact = None
-    for area_id, a in by_id.items():
-        t = (F.col("area_id") == F.lit(area_id)) & area_predicate(a)
-        exact = t if exact is None else (exact | t)
-    kept = pairs.where(exact if exact is not None else F.lit(False))
-    cols = [c for c in posts.columns]
-    return kept.groupBy("_row", *cols).agg(F.collect_list("area_id").alias("area_ids")).drop("_row")
+    ).alias("_q")
+    c = cells.alias("_p")
+    on = (F.col("_q._cell_lat") == F.col("_p.cell_lat")) & (F.col("_q._cell_lon") == F.col("_p.cell_lon"))
+    p = {name: F.col(f"_p.{name}") for name in params.columns}
+    joined = keyed.join(c, on & _keeps(p, lon, lat, ms), "inner")
+    return joined.select(*cols, F.col("_p.area_id").alias("area_id"))
+
+
+def _day(posts: DataFrame) -> Column:
+    return F.col("day") if "day" in posts.columns else utc_day(F.col("timestamp"))
 
 
 def region_count_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area]) -> DataFrame:
     """area_id, n_tweets for every saved area, 0 for areas keeping nothing."""
-    kept = with_area_ids(posts.select("timestamp", "lon", "lat", *(["day"] if "day" in posts.columns else [])), areas)
-    counts = kept.select(F.explode("area_ids").alias("area_id")).groupBy("area_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n")
-    )
+    keep_cols = ["timestamp", "lon", "lat"] + (["day"] if "day" in posts.columns else [])
+    pairs = area_pairs(prefilter(posts.select(*keep_cols), areas), areas)
+    counts = pairs.groupBy("area_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     all_areas = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"))
     return all_areas.join(F.broadcast(counts), "area_id", "left").select(
         "area_id", F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n_tweets")
@@ -119,25 +188,28 @@ def region_count_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area])
 
 
 def _occurrence_sums(posts: DataFrame, areas: list[Area], searches: list[Search], by_day: bool) -> DataFrame:
-    kept = with_area_ids(posts, areas)
+    candidates = spread(prefilter(posts, areas))
     tags = any(s.include_hashtags for s in searches)
-    frame = with_normalized(kept, tags=tags)
-    counts = {f"n{i}": occurrences_column(s) for i, s in enumerate(searches)}
-    keys = [F.explode("area_ids").alias("area_id")]
-    if by_day:
-        keys.append(_day(frame).cast("string").alias("day"))
-    per_row = frame.select(*keys, *[c.alias(k) for k, c in counts.items()])
+    frame = with_tokens(with_normalized(candidates, tags=tags))
+    counts = {f"n{i}": occurrences_column(s, tokens_column=True) for i, s in enumerate(searches)}
+    keys = ["timestamp", "lon", "lat"]
+    extra = [_day(frame).cast("string").alias("day")] if by_day else []
+    counted = frame.select(*keys, *extra, *[c.alias(k) for k, c in counts.items()])
+    pairs = area_pairs(counted, areas)
     group = ["area_id", "day"] if by_day else ["area_id"]
-    sums = per_row.groupBy(*group).agg(*[F.sum(k).alias(k) for k in counts])
-    pairs = F.inline(
+    sums = pairs.groupBy(*group).agg(*[F.sum(k).alias(k) for k in counts])
+    per_word = F.inline(
         F.array(
             *[
-                F.struct(F.lit(s.word_id).cast("bigint").alias("word_id"), F.col(f"n{i}").cast("bigint").alias("occurrences"))
+                F.struct(
+                    F.lit(s.word_id).cast("bigint").alias("word_id"),
+                    F.col(f"n{i}").cast("bigint").alias("occurrences"),
+                )
                 for i, s in enumerate(searches)
             ]
         )
     )
-    return sums.select(*group, pairs)
+    return sums.select(*group, per_word)
 
 
 def word_frequency_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area], searches: list[Search]) -> DataFrame:

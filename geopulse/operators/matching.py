@@ -48,10 +48,16 @@ def extract_hashtags(posts: DataFrame) -> DataFrame:
     )
 
 
-def text_count_column(search: Search) -> Column:
-    """Text count of a search over ``norm_text``."""
+def with_tokens(frame: DataFrame) -> DataFrame:
+    """Add ``norm_tokens`` in its own projection, so many counts share one tokenization."""
+    return frame.withColumn("norm_tokens", tx.tokens(F.col("norm_text")))
+
+
+def text_count_column(search: Search, tokens_column: bool = False) -> Column:
+    """Text count of a search over ``norm_text`` (and ``norm_tokens`` when present)."""
     norm = F.col("norm_text")
-    return tx.text_count(norm, tx.tokens(norm), search)
+    toks = F.col("norm_tokens") if tokens_column else tx.tokens(norm)
+    return tx.text_count(norm, toks, search)
 
 
 def tag_count_column(search: Search) -> Column:
@@ -59,9 +65,9 @@ def tag_count_column(search: Search) -> Column:
     return tx.tag_count(F.col("norm_tags"), search)
 
 
-def occurrences_column(search: Search) -> Column:
+def occurrences_column(search: Search, tokens_column: bool = False) -> Column:
     """Text count plus, when the search includes hashtags, the hashtag count."""
-    n = text_count_column(search)
+    n = text_count_column(search, tokens_column)
     if search.include_hashtags:
         n = n + tag_count_column(search)
     return n

@@ -65,3 +65,19 @@ def post_view(docs: DataFrame, with_tags: bool = True, with_day: bool = False) -
     if with_day or "day" in docs.columns:
         cols.append(day_column(docs).alias("day"))
     return docs.select(*cols)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the session's parallelism when the input has fewer partitions.
+
+    Costly per-row work (normalization, the area test) then uses every core
+    even when a small input arrives in a few large row groups. Inputs that
+    already have enough partitions, as any large table does, pass unchanged,
+    so no shuffle is added at scale. Streaming frames pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

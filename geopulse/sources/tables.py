@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.functions.text import Search, normalize_text, resolve_mode
+from geopulse.functions.text import Search, normalize_value, resolve_mode
 
 TWEET_DOCS = "tweet_docs"
 TWEET_LINES = "tweet_lines"
@@ -100,23 +100,37 @@ def load_area(areas: DataFrame, area_id: int) -> Area:
     return found[0]
 
 
-def resolve_searches(words: DataFrame) -> DataFrame:
+def resolve_searches(words: DataFrame) -> list[dict]:
     """Normalize each saved search and test its pattern with the JVM's regex engine.
 
-    The word goes through the same normalization as post text. ``valid`` is
-    whether ``java.util.regex.Pattern`` compiles the normalized word.
+    The saved-search table is small and bounded, so its rows are collected;
+    the word goes through the same normalization function as post text.
+    ``valid`` is whether ``java.util.regex.Pattern`` compiles the normalized
+    word, and ``plain`` whether it is one run of letters and numbers; both are
+    asked of the JVM in one job over a literal table, with no Python tasks.
     """
-    norm = normalize_text(F.col("word"))
-    return words.select(
-        "word_id",
-        norm.alias("norm_word"),
-        "match_type",
-        "regex",
-        "include_hashtags",
-    ).withColumn(
-        "valid",
-        F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("norm_word")).isNotNull(),
+    cols = ["word_id", "word", "match_type", "regex", "include_hashtags"]
+    rows = [r.asDict() for r in collect_bounded(words.select(*cols).orderBy("word_id"))]
+    if not rows:
+        return []
+    spark = words.sparkSession
+    for r in rows:
+        r["norm_word"] = normalize_value(r["word"]) if r["word"] is not None else ""
+    literal = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(r["norm_word"]).cast("string").alias("w"))
+            for i, r in enumerate(rows)
+        ]
     )
+    checks = spark.range(1).select(F.inline(literal)).select(
+        "i",
+        F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("w")).isNotNull().alias("valid"),
+        F.col("w").rlike(r"^[\p{L}\p{N}]+$").alias("plain"),
+    )
+    for c in checks.collect():
+        rows[c["i"]]["valid"] = c["valid"]
+        rows[c["i"]]["plain"] = c["plain"]
+    return rows
 
 
 def search_from_row(row) -> Search:
@@ -126,12 +140,12 @@ def search_from_row(row) -> Search:
         mode=resolve_mode(row["match_type"], row["regex"]),
         include_hashtags=bool(row["include_hashtags"]),
         valid=bool(row["valid"]),
+        plain=bool(row["plain"]),
     )
 
 
 def load_searches(words: DataFrame) -> list[Search]:
-    rows = collect_bounded(resolve_searches(words).orderBy("word_id"))
-    return [search_from_row(r) for r in rows]
+    return [search_from_row(r) for r in resolve_searches(words)]
 
 
 def load_search(words: DataFrame, word_id: int) -> Search:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions.text import Search
-from geopulse.operators.batch import with_area_ids
+from geopulse.operators.batch import area_pairs, prefilter
 from geopulse.operators.filters import within_region_time
 from geopulse.operators.ingest import load_lines
 from geopulse.operators.matching import occurrences_column, with_normalized
@@ -134,8 +134,8 @@ def region_count_stream(
 ):
     """Keep per-area post counts of loaded lines current in ``changelog``."""
     posts = load_lines(capture_line_stream(spark, landing)).select("timestamp", "lon", "lat")
-    kept = with_area_ids(posts, areas)
-    counts = kept.select(F.explode("area_ids").alias("area_id")).groupBy("area_id").agg(
+    kept = area_pairs(prefilter(posts, areas), areas)
+    counts = kept.groupBy("area_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_tweets")
     )
     return _run_changelog(counts, changelog, checkpoint, until_caught_up)

@@ -28,7 +28,7 @@ def test_region_count_batch(inputs):
 def test_grid_join_path_matches_literal_path(inputs, monkeypatch):
     posts, areas_df, areas, _ = inputs
     literal = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
-    monkeypatch.setattr(batch, "MAX_LITERAL_AREAS", 0)
+    monkeypatch.setattr(batch, "MAX_BROADCAST_AREAS", 0)
     joined = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
     assert joined == literal
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopulse.operators import ingest
-from geopulse.operators.batch import with_area_ids
+from geopulse.operators.batch import area_pairs
 from geopulse.sources import capture
 from geopulse.sources.tables import Area
 from geopulse.streaming import capture_stream
@@ -62,6 +62,6 @@ def test_region_count_stream(spark, dirs):
     capture_stream.region_count_stream(spark, dirs["landing"], areas, dirs["log"], dirs["ckpt"])
     got = {r["area_id"]: r["n_tweets"] for r in capture_stream.region_counts(spark, areas_df, dirs["log"]).collect()}
     loaded = ingest.load_lines(capture.read_capture_files(spark, dirs["landing"]))
-    exact = with_area_ids(loaded.select("timestamp", "lon", "lat"), areas).select(F.explode("area_ids").alias("a")).groupBy("a").count()
+    exact = area_pairs(loaded.select("timestamp", "lon", "lat"), areas).select(F.col("area_id").alias("a")).groupBy("a").count()
     expected = {r["a"]: r["count"] for r in exact.collect()}
     assert got == {1: expected.get(1, 0), 2: expected.get(2, 0)} and got[1] == 20
