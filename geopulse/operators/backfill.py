@@ -83,12 +83,23 @@ def changes(docs: DataFrame) -> DataFrame:
     return flags.where(F.col("set_timestamp") | F.col("set_location"))
 
 
-def report(docs: DataFrame) -> DataFrame:
-    """inspected: incomplete rows; updated: rows gaining at least one field."""
+def report_columns(docs: DataFrame) -> list[Column]:
+    """Aggregates ``inspected`` (incomplete rows) and ``updated`` (rows gaining a field)."""
     gained = (F.col("timestamp").isNull() & filled_timestamp().isNotNull()) | (
         F.col("location").isNull() & filled_location().isNotNull()
     )
-    return docs.agg(
+    return [
         F.count_if(incomplete(docs)).cast("bigint").alias("inspected"),
         F.count_if(gained).cast("bigint").alias("updated"),
-    )
+    ]
+
+
+def report(docs: DataFrame) -> DataFrame:
+    """inspected: incomplete rows; updated: rows gaining at least one field."""
+    return docs.agg(*report_columns(docs))
+
+
+def observed_backfill(docs: DataFrame, observation) -> DataFrame:
+    """The backfill, with ``inspected``/``updated`` gathered by ``observation``
+    while the output is written, so the counts cost no extra pass."""
+    return backfill(docs.observe(observation, *report_columns(docs)))

@@ -14,6 +14,7 @@ from geopulse.functions.text import Search
 from geopulse.functions.time import utc_day
 from geopulse.operators.filters import within_region_time
 from geopulse.operators.matching import occurrences_column, text_count_column, with_normalized
+from geopulse.operators.posts import sorted_small
 from geopulse.sources.tables import Area
 
 
@@ -34,7 +35,7 @@ def region_count_by_day(posts: DataFrame, area: Area) -> DataFrame:
     return (
         kept.groupBy(_day_text(kept).alias("day"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_tweets"))
-        .orderBy("day")
+        .transform(lambda d: sorted_small(d, "day"))
     )
 
 
@@ -58,5 +59,5 @@ def word_frequency_by_day(posts: DataFrame, area: Area, search: Search, text_onl
     return (
         counted.groupBy("day")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("occurrences"))
-        .orderBy("day")
+        .transform(lambda d: sorted_small(d, "day"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import point_lat, point_lon
 from geopulse.functions.time import utc_day
+from geopulse.operators.posts import sorted_small
 
 
 def table_count(docs: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def layout_report(docs: DataFrame) -> DataFrame:
             F.min("lat").alias("min_lat"),
             F.max("lat").alias("max_lat"),
         )
-        .orderBy(F.col("day").asc_nulls_last())
+        .transform(lambda d: sorted_small(d, F.col("day").asc_nulls_last()))
     )
 
 

@@ -1,11 +1,12 @@
 """Table layouts that make time and circle lookups read little data.
 
 The flat query table holds ``lon``/``lat`` doubles and a ``day`` partition
-column. Writing it range-partitions rows by (day, latitude band, longitude)
-rather than hash-partitioning by day: a busy day is split over many tasks
-instead of landing in one, and every file covers a narrow band of latitudes and
-longitudes, so Parquet min/max statistics skip row groups outside a circle's
-bounding box while ``day`` prunes whole folders.
+column. Rows are rebalanced by day (adaptive execution splits a busy day over
+several tasks and sizes the files, so no day lands whole in one task) and
+sorted within each task by day, latitude band and longitude, so each row group
+covers a narrow band of places: Parquet min/max statistics then skip row groups
+outside a circle's bounding box while ``day`` prunes whole folders. Unlike a
+range repartition, this needs no sampling pass over the input.
 """
 
 from __future__ import annotations
@@ -47,11 +48,9 @@ def canonical_posts(docs: DataFrame) -> DataFrame:
 
 
 def clustered(df: DataFrame) -> DataFrame:
-    """Range-partition and sort rows by day, latitude band and longitude."""
+    """Rebalance rows by day and sort them by day, latitude band and longitude."""
     band = F.floor(F.col("lat") / F.lit(LAT_BAND_DEG))
-    return df.repartitionByRange(F.col("day"), band, F.col("lon")).sortWithinPartitions(
-        F.col("day"), band, F.col("lon")
-    )
+    return df.hint("rebalance", "day").sortWithinPartitions(F.col("day"), band, F.col("lon"))
 
 
 def write_clustered(df: DataFrame, path: str) -> None:

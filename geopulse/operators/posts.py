@@ -81,3 +81,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Order a small aggregate (one row per day or per area) in a single task.
+
+    A global ``orderBy`` samples its input to pick range bounds, an extra job;
+    a per-day or per-area result is tiny, so it is gathered into one partition
+    and sorted there instead. Use only on outputs whose size is bounded by the
+    number of groups, never on rows of posts.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -7,7 +7,7 @@ job commits, together with the inspected and updated counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.operators import backfill as bf
@@ -63,17 +63,19 @@ def run_backfill(docs: DataFrame, root: str, source: str) -> sinks.Version:
     unpublished folder, and the next run writes a complete fresh version.
     """
     spark = docs.sparkSession
-    done = sinks.find_published(spark, root, source)
-    if done is not None:
-        return done
-    counts = bf.report(docs).first()
+    existing = sinks.published_versions(spark, root)
+    for version in existing:
+        if version.source == source:
+            return version
+    observation = Observation("backfill")
+    filled = bf.observed_backfill(docs, observation)
+
+    def counts():
+        metrics = observation.get
+        return metrics["inspected"], metrics["updated"]
+
     return sinks.publish_version(
-        bf.backfill(docs),
-        root,
-        source,
-        inspected=counts["inspected"],
-        updated=counts["updated"],
-        partition_by=["day"],
+        filled, root, source, partition_by=["day"], counts=counts, existing=existing
     )
 
 

@@ -15,6 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 VERSION_LOG = "_versions"
@@ -71,8 +72,18 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_LOG}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def published_versions(spark: SparkSession, root: str) -> list[Version]:
     """Published versions of a table, oldest first; empty when none."""
+    if not path_exists(spark, _log_path(root)):
+        return []
     try:
         log = spark.read.schema(
             "version long, path string, source string, inspected long, updated long"
@@ -98,16 +109,29 @@ def publish_version(
     inspected: int | None = None,
     updated: int | None = None,
     partition_by: list[str] | None = None,
+    counts=None,
+    existing: list[Version] | None = None,
 ) -> Version:
-    """Write ``df`` to a fresh attempt folder, then record it in the version log."""
+    """Write ``df`` to a fresh attempt folder, then record it in the version log.
+
+    ``counts``, when given, is called after the data job commits and returns
+    the (inspected, updated) pair to record, such as metrics observed during
+    the write. ``existing`` is the version list when the caller has read it.
+    """
     spark = df.sparkSession
-    existing = published_versions(spark, root)
+    if existing is None:
+        existing = published_versions(spark, root)
     number = (existing[-1].version + 1) if existing else 1
     path = f"{root.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex}"
     write_parquet(df, path, partition_by=partition_by)
-    entry = spark.createDataFrame(
-        [(number, path, source, inspected, updated)],
-        "version long, path string, source string, inspected long, updated long",
+    if counts is not None:
+        inspected, updated = counts()
+    entry = spark.range(1).select(
+        F.lit(number).cast("bigint").alias("version"),
+        F.lit(path).alias("path"),
+        F.lit(source).alias("source"),
+        F.lit(inspected).cast("bigint").alias("inspected"),
+        F.lit(updated).cast("bigint").alias("updated"),
     )
     entry.coalesce(1).write.mode("append").json(_log_path(root))
     return Version(number, path, source, inspected, updated)

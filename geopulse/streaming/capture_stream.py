@@ -29,6 +29,7 @@ from geopulse.operators.batch import area_pairs, prefilter
 from geopulse.operators.filters import within_region_time
 from geopulse.operators.ingest import load_lines
 from geopulse.operators.matching import occurrences_column, with_normalized
+from geopulse.operators.posts import sorted_small
 from geopulse.sources.capture import parse_lines, split_capture_text
 from geopulse.sources.tables import Area
 
@@ -172,4 +173,4 @@ def word_frequency_by_day_stream(
 
 def daily_series(spark: SparkSession, changelog: str) -> DataFrame:
     """day, occurrences ordered by day from a daily changelog."""
-    return latest_values(spark, changelog, ["day"], "occurrences").orderBy("day")
+    return sorted_small(latest_values(spark, changelog, ["day"], "occurrences"), "day")
