@@ -40,6 +40,9 @@ MAX_PREFILTER_AREAS = 64
 CELL_DEG = 1.0
 # Most area-cell rows broadcast to every task on the grid path.
 MAX_BROADCAST_CELLS = 2_000_000
+# Most searches counted in one pass; longer lists are counted in chunks, so the
+# per-post projection stays a bounded expression.
+MAX_SEARCHES_PER_PASS = 64
 
 PARAM_SCHEMA = (
     "area_id bigint, start_ms bigint, end_ms bigint, lat_min double, lat_max double, "
@@ -188,6 +191,15 @@ def region_count_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area])
 
 
 def _occurrence_sums(posts: DataFrame, areas: list[Area], searches: list[Search], by_day: bool) -> DataFrame:
+    if len(searches) > MAX_SEARCHES_PER_PASS:
+        parts = [
+            _occurrence_sums(posts, areas, searches[i : i + MAX_SEARCHES_PER_PASS], by_day)
+            for i in range(0, len(searches), MAX_SEARCHES_PER_PASS)
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
     candidates = spread(prefilter(posts, areas))
     tags = any(s.include_hashtags for s in searches)
     frame = with_tokens(with_normalized(candidates, tags=tags))

@@ -22,8 +22,8 @@ WATCH_AREAS = "watch_areas"
 WATCH_WORDS = "watch_words"
 
 # Most rows of a saved-areas or saved-searches table that jobs may bring to the
-# driver and turn into literals. Larger tables go through joins instead.
-MAX_COLLECTED_PARAMETERS = 4096
+# driver (an area is about 100 bytes, a search a short word): 10 MB at most.
+MAX_COLLECTED_PARAMETERS = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,7 +72,7 @@ def collect_bounded(df: DataFrame, limit: int = MAX_COLLECTED_PARAMETERS) -> lis
     """Collect a small table, failing instead of pulling an unbounded one."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"parameter table has more than {limit} rows; use the join path")
+        raise ValueError(f"parameter table has more than {limit} rows")
     return rows
 
 

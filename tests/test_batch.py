@@ -49,3 +49,12 @@ def test_word_frequency_batch_and_daily(inputs):
             one = frequency.word_frequency(posts, a, s).first()["occurrences"]
             assert totals[(a.area_id, s.word_id)] == one, (a.area_id, s.word_id)
             assert sums.get((a.area_id, s.word_id), 0) == one
+
+
+def test_search_chunks_give_the_same_totals(inputs, monkeypatch):
+    posts, areas_df, areas, searches = inputs
+    picked = [a for a in areas if a.area_id in (1, 2)]
+    one_pass = sorted(map(tuple, batch.word_frequency_batch(posts, areas_df, picked, searches).collect()))
+    monkeypatch.setattr(batch, "MAX_SEARCHES_PER_PASS", 5)
+    chunked = sorted(map(tuple, batch.word_frequency_batch(posts, areas_df, picked, searches).collect()))
+    assert chunked == one_pass

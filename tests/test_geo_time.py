@@ -119,3 +119,17 @@ def test_day_ignores_session_zone(spark, zone):
         assert got == "2013-12-31"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("zone", ["America/Denver", "Pacific/Kiritimati"])
+def test_counts_ignore_session_zone(spark, sf001, zone):
+    from geopulse.plans import regions
+
+    base = [tuple(r) for r in regions.region_count_by_day(spark, sf001, area_id=2).collect()]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        moved = [tuple(r) for r in regions.region_count_by_day(spark, sf001, area_id=2).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert moved == base and len(base) > 0
