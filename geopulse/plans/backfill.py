@@ -117,3 +117,23 @@ SELECT CAST(count(*) FILTER (WHERE timestamp IS NULL OR location IS NULL) AS BIG
        ) AS BIGINT) AS updated
 FROM d
 """
+
+BACKFILL_TIMESTAMP_MILLIS_SQL = """
+SELECT doc_id,
+  CASE WHEN regexp_full_match(timestamp_ms, '-?[0-9]+')
+        AND TRY_CAST(timestamp_ms AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+       THEN epoch_ms(TRY_CAST(timestamp_ms AS BIGINT)) END AS from_millis
+FROM tweet_docs WHERE timestamp IS NULL
+"""
+
+BACKFILL_LOCATION_COORDINATES_SQL = """
+SELECT doc_id, CASE WHEN coordinates.coordinates IS NOT NULL THEN coordinates END AS from_coordinates
+FROM tweet_docs WHERE location IS NULL
+"""
+
+BACKFILL_LOCATION_GEO_SQL = """
+SELECT doc_id,
+  CASE WHEN len(geo.coordinates) >= 2
+       THEN {'type': 'Point', 'coordinates': [geo.coordinates[2], geo.coordinates[1]]} END AS from_geo
+FROM tweet_docs WHERE location IS NULL AND coordinates.coordinates IS NULL
+"""

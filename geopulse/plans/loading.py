@@ -114,7 +114,7 @@ def read_stored(spark: SparkSession, table_path: str) -> DataFrame:
     return sinks.read_parquet_merged(spark, table_path)
 
 
-READ_TWEETS_JSON_CORRUPT_SQL = """
-SELECT file_name, line_no FROM tweet_lines
-WHERE NOT coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false)
+QUARANTINE_MALFORMED_LINES_SQL = """
+SELECT file_name, line_no, arrived_at, line FROM tweet_lines
+WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END, false)
 """

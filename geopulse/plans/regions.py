@@ -103,3 +103,19 @@ def region_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = post_view(tables.tweet_docs(spark, data_dir), with_tags=False)
     areas_df = tables.watch_areas(spark, data_dir)
     return batch.region_count_batch(posts, areas_df, tables.load_areas(areas_df))
+
+REGION_COUNT_BATCH_SQL = """
+WITH p AS (
+  SELECT timestamp, location.coordinates[1] AS lon, location.coordinates[2] AS lat FROM tweet_docs
+  WHERE timestamp IS NOT NULL
+)
+SELECT a.area_id, CAST(count(p.lon) AS BIGINT) AS n_tweets
+FROM watch_areas a LEFT JOIN p ON
+  a.radius_m IS NOT NULL AND NOT isnan(a.radius_m) AND a.start_s <= a.end_s
+  AND p.lon IS NOT NULL AND p.lat IS NOT NULL AND p.lon BETWEEN -180 AND 180 AND p.lat BETWEEN -90 AND 90
+  AND epoch_ms(p.timestamp) BETWEEN a.start_s * 1000 AND a.end_s * 1000
+  AND 2 * 6378100.0 * asin(sqrt(least(1.0,
+      pow(sin(radians(p.lat - a.lat) / 2), 2)
+      + cos(radians(a.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - a.lon) / 2), 2)))) <= a.radius_m
+GROUP BY a.area_id
+"""

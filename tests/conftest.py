@@ -61,15 +61,25 @@ def _normalize_frame(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _canon(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, dict):
+        return {k: _canon(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)):
+        return [_canon(x) for x in v]
+    return v
+
+
 def _plain(v):
     if v is None:
         return None
     if isinstance(v, float) and pd.isna(v):
         return None
-    if hasattr(v, "tolist"):
-        return repr(v.tolist())
-    if isinstance(v, (list, dict, tuple)):
-        return repr(v)
+    if hasattr(v, "asDict") or hasattr(v, "tolist") or isinstance(v, (list, dict, tuple)):
+        return repr(_canon(v))
     if hasattr(v, "isoformat"):
         return str(pd.Timestamp(v))
     return v

@@ -4,12 +4,13 @@ import os
 
 import pytest
 
-from geopulse.plans import backfill, inspection, regions
+from geopulse.plans import backfill, inspection, loading, regions
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
     (regions.region_count, regions.REGION_COUNT_SQL),
     (regions.region_count_by_day, regions.REGION_COUNT_BY_DAY_SQL),
+    (regions.region_count_batch, regions.REGION_COUNT_BATCH_SQL),
     (regions.within_region_time, regions.WITHIN_REGION_TIME_SQL),
     (regions.within_interval, regions.WITHIN_INTERVAL_SQL),
     (regions.within_radius, regions.WITHIN_RADIUS_SQL),
@@ -21,6 +22,10 @@ CASES = [
     (inspection.scan_tweets, inspection.SCAN_TWEETS_SQL),
     (inspection.cluster_tweets, inspection.CLUSTER_TWEETS_SQL),
     (backfill.backfill_report, backfill.BACKFILL_REPORT_SQL),
+    (backfill.backfill_timestamp_millis, backfill.BACKFILL_TIMESTAMP_MILLIS_SQL),
+    (backfill.backfill_location_coordinates, backfill.BACKFILL_LOCATION_COORDINATES_SQL),
+    (backfill.backfill_location_geo, backfill.BACKFILL_LOCATION_GEO_SQL),
+    (loading.quarantine_malformed_lines, loading.QUARANTINE_MALFORMED_LINES_SQL),
 ]
 
 
