@@ -40,6 +40,8 @@ MAX_PREFILTER_AREAS = 64
 CELL_DEG = 1.0
 # Most area-cell rows broadcast to every task on the grid path.
 MAX_BROADCAST_CELLS = 2_000_000
+# Most (area, search) result rows broadcast when filling in zero counts.
+MAX_BROADCAST_RESULTS = 1_000_000
 # Most searches counted in one pass; longer lists are counted in chunks, so the
 # per-post projection stays a bounded expression.
 MAX_SEARCHES_PER_PASS = 64
@@ -229,7 +231,9 @@ def word_frequency_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area
     sums = _occurrence_sums(posts, areas, searches, by_day=False)
     word_ids = F.array(*[F.lit(s.word_id).cast("bigint") for s in searches])
     grid = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"), F.explode(word_ids).alias("word_id"))
-    return grid.join(F.broadcast(sums), ["area_id", "word_id"], "left").select(
+    if len(areas) * len(searches) <= MAX_BROADCAST_RESULTS:
+        sums = F.broadcast(sums)
+    return grid.join(sums, ["area_id", "word_id"], "left").select(
         "area_id", "word_id", F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint")).alias("occurrences")
     )
 

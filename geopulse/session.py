@@ -52,9 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     if not value:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-        value = tempfile.mkdtemp(prefix="geopulse-")
-        spark.sparkContext.setCheckpointDir(value)
-        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="geopulse-"))
+        value = spark.sparkContext.getCheckpointDir()
     return value.rstrip("/")
 
 

@@ -140,8 +140,8 @@ def split_capture_text(files: DataFrame, root: str) -> DataFrame:
     ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "arrived_at", "line")
 
 
-def read_capture_files(spark: SparkSession, root: str, glob: str = "**/*.jsonl") -> DataFrame:
-    """Capture files under ``root`` as a frame of numbered lines.
+def read_capture_files(spark: SparkSession, root: str, name_glob: str = "*.jsonl") -> DataFrame:
+    """Capture files under ``root`` (any depth, names matching ``name_glob``) as numbered lines.
 
     Each file is read whole and split into lines, so line numbers are exact.
     Capture files are cut by arrival time and stay far below the 2 GB limit of
@@ -151,7 +151,7 @@ def read_capture_files(spark: SparkSession, root: str, glob: str = "**/*.jsonl")
         spark.read.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob.rsplit("/", 1)[-1])
+        .option("pathGlobFilter", name_glob)
         .load(root)
         .select(
             F.col("value"),
