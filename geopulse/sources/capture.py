@@ -4,13 +4,15 @@ A frame of capture lines has ``file_name``, ``line_no`` and ``line`` (and
 optionally ``arrived_at``). It can come from a table of lines or from the
 capture files themselves (:func:`read_capture_files`).
 
-Parsing wraps each line in brackets and reads it as an array of posts. One
-``from_json`` pass then both decodes the post and tells whether the line was
-exactly one JSON object: empty or blank lines give an empty array, ``null``
-gives a NULL element, and numbers, nested arrays, HTML, cut-short objects or
-text after the closing brace make the whole array unparseable. Field type
-mismatches keep the other fields (partial results), so one odd field never
-discards a post.
+Whether a line is exactly one JSON object is decided by tokenizing it twice,
+wrapped two ways, without building any field (:func:`is_json_object`). Spark's
+JSON reader stops after the first complete value and ignores what follows, so
+one wrapping alone cannot see trailing text: inside ``[line]`` a stray ``]``
+closes the array early, and inside ``{"v": line}`` a stray ``}`` closes the
+object early. Each wrapping catches the other's blind spot, so requiring both
+is exact. Fields are then decoded with a declared schema by ``from_json``;
+field type mismatches keep the other fields (partial results), so one odd
+field never discards a post.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import re
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +74,17 @@ POST_SCHEMA = T.StructType(
 
 LINE_COLUMNS = ["file_name", "line_no"]
 
+# The first non-blank character of a JSON object (JSON white space is space,
+# tab, carriage return and line feed).
+_OBJECT_START = r"^[ \t\r\n]*\{"
+
+
+def is_json_object(line: Column) -> Column:
+    """True when ``line`` holds exactly one JSON object and only white space around it."""
+    in_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    as_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}")))) == 1
+    return F.coalesce(line.rlike(_OBJECT_START) & in_array & as_member, F.lit(False))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Line keys, ``corrupt`` and the typed post fields (NULL for corrupt lines).
@@ -85,10 +98,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         T.ArrayType(POST_SCHEMA),
         {"mode": "PERMISSIVE"},
     )
-    staged = lines.withColumn("_posts", wrapped)
-    posts = F.col("_posts")
-    ok = posts.isNotNull() & (F.size(posts) == 1) & F.get(posts, 0).isNotNull()
-    staged = staged.withColumn("corrupt", ~ok).withColumn("_p", F.when(ok, F.get(posts, 0)))
+    staged = lines.withColumn("corrupt", ~is_json_object(F.col("line")))
+    staged = staged.withColumn("_p", F.when(~F.col("corrupt"), F.get(wrapped, 0)))
     p = F.col("_p")
     return staged.select(
         *[c for c in lines.columns],
@@ -111,8 +122,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
-    """Input rows whose line is not exactly one JSON object, as given."""
-    return parse_lines(lines).where(F.col("corrupt")).select(*lines.columns)
+    """Input rows whose line is not exactly one JSON object, as given (no field is decoded)."""
+    return lines.where(~is_json_object(F.col("line")))
 
 
 def _path_only(root: str) -> str:

@@ -18,8 +18,26 @@ GOOD = [
     '{"limit":{"track":12}}',
     '{}',
     '  {"id":6,"entities":{"hashtags":[{"text":"A","indices":[0,2]},{"text":null}]}}  ',
+    '\t{"id":16,"text":"brackets ] and } inside strings","nested":{"a":[1,[2,{"b":"]}"}]]}}\r',
+]
+BAD = [
+    "",
+    "   ",
+    "null",
+    "5",
+    '"text"',
+    "[1,2]",
+    '[{"id":1}]',
+    "<html><body>502</body></html>",
+    '{"id":7,"text":"cut',
+    '{"id":8}}',
+    '{"id":9} x',
+    '{"id":10}]',
+    '{"id":11}] x',
+    '{"id":12}] }',
+    '{"id":13},"v":2',
+    '{"id":14}, {"id":15}',
 ]
-BAD = ["", "   ", "null", "5", "[1,2]", '[{"id":1}]', "<html><body>502</body></html>", '{"id":7,"text":"cut', '{"id":8}}', '{"id":9} x']
 
 
 @pytest.fixture(scope="module")
