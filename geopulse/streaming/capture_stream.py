@@ -31,6 +31,7 @@ from geopulse.operators.ingest import load_lines
 from geopulse.operators.matching import occurrences_column, with_normalized
 from geopulse.operators.posts import sorted_small
 from geopulse.sources.capture import parse_lines, split_capture_text
+from geopulse.sources.sinks import path_exists
 from geopulse.sources.tables import Area
 
 CAPTURE_GLOB = "*.jsonl"
@@ -119,8 +120,15 @@ def _run_changelog(frame: DataFrame, changelog: str, checkpoint: str, until_caug
     return query
 
 
-def latest_values(spark: SparkSession, changelog: str, keys: list[str], value: str) -> DataFrame:
-    """Current value per key of a changelog: the one written by the newest batch."""
+def latest_values(spark: SparkSession, changelog: str, keys: dict[str, str], value: str) -> DataFrame:
+    """Current value per key of a changelog: the one written by the newest batch.
+
+    ``keys`` maps key names to their types; a changelog no batch has written
+    yet reads as empty.
+    """
+    if not path_exists(spark, changelog):
+        schema = ", ".join([f"{k} {t}" for k, t in keys.items()] + [f"{value} bigint"])
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(changelog)
     return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
 
@@ -144,7 +152,7 @@ def region_count_stream(
 
 def region_counts(spark: SparkSession, areas_df: DataFrame, changelog: str) -> DataFrame:
     """area_id, n_tweets for every saved area from a region-count changelog."""
-    current = latest_values(spark, changelog, ["area_id"], "n_tweets")
+    current = latest_values(spark, changelog, {"area_id": "bigint"}, "n_tweets")
     all_areas = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"))
     return all_areas.join(F.broadcast(current), "area_id", "left").select(
         "area_id", F.coalesce(F.col("n_tweets"), F.lit(0).cast("bigint")).alias("n_tweets")
@@ -173,4 +181,4 @@ def word_frequency_by_day_stream(
 
 def daily_series(spark: SparkSession, changelog: str) -> DataFrame:
     """day, occurrences ordered by day from a daily changelog."""
-    return sorted_small(latest_values(spark, changelog, ["day"], "occurrences"), "day")
+    return sorted_small(latest_values(spark, changelog, {"day": "string"}, "occurrences"), "day")

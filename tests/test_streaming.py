@@ -65,3 +65,12 @@ def test_region_count_stream(spark, dirs):
     exact = area_pairs(loaded.select("timestamp", "lon", "lat"), areas).select(F.col("area_id").alias("a")).groupBy("a").count()
     expected = {r["a"]: r["count"] for r in exact.collect()}
     assert got == {1: expected.get(1, 0), 2: expected.get(2, 0)} and got[1] == 20
+
+
+def test_counts_before_any_file(spark, dirs):
+    os.makedirs(dirs["landing"])
+    areas = [Area(1, -105.27, 40.01, 1000.0, 0, 9999999999)]
+    capture_stream.region_count_stream(spark, dirs["landing"], areas, dirs["log"], dirs["ckpt"])
+    areas_df = spark.createDataFrame([(1,)], "area_id long")
+    assert [tuple(r) for r in capture_stream.region_counts(spark, areas_df, dirs["log"]).collect()] == [(1, 0)]
+    assert capture_stream.daily_series(spark, dirs["log"] + "-daily").collect() == []
