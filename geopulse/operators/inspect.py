@@ -31,6 +31,10 @@ def field_coverage(docs: DataFrame) -> DataFrame:
     )
 
 
+# JSON options for a sample document: every column present, NULL ones as null.
+_JSON_OPTIONS = {"ignoreNullFields": "false"}
+
+
 def _smallest_row(docs: DataFrame):
     return F.min_by(F.struct(*[F.col(c) for c in docs.columns]), F.col("doc_id"))
 
@@ -39,7 +43,7 @@ def sample_tweet(docs: DataFrame) -> DataFrame:
     """doc_id and JSON of the row with the smallest doc_id; no row when empty."""
     best = docs.agg(_smallest_row(docs).alias("row"))
     return best.where(F.col("row").isNotNull()).select(
-        F.col("row.doc_id").alias("doc_id"), F.to_json(F.col("row")).alias("json")
+        F.col("row.doc_id").alias("doc_id"), F.to_json(F.col("row"), _JSON_OPTIONS).alias("json")
     )
 
 
@@ -50,7 +54,7 @@ def inspect_tweets(docs: DataFrame) -> DataFrame:
     present = row.isNotNull()
     return agg.select(
         "n_tweets",
-        F.when(present, F.to_json(row)).alias("sample_json"),
+        F.when(present, F.to_json(row, _JSON_OPTIONS)).alias("sample_json"),
         F.when(present, row.getField("timestamp").isNotNull()).alias("has_timestamp"),
         F.when(present, row.getField("location").isNotNull()).alias("has_location"),
     )

@@ -133,3 +133,19 @@ def test_counts_ignore_session_zone(spark, sf001, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert moved == base and len(base) > 0
+
+
+def test_sample_json_round_trip(spark, sf001):
+    import json
+
+    from geopulse.plans import inspection
+    from geopulse.sources import tables
+
+    docs = tables.tweet_docs(spark, sf001)
+    got = inspection.sample_tweet(spark, sf001).first()
+    smallest = docs.orderBy("doc_id").first()
+    assert got["doc_id"] == smallest["doc_id"]
+    parsed = json.loads(got["json"])
+    assert set(parsed) == set(docs.columns)
+    back = spark.createDataFrame([(got["json"],)], "j string").select(F.from_json("j", docs.schema).alias("r")).first()["r"]
+    assert back == smallest
