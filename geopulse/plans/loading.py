@@ -97,6 +97,11 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
     sinks.append_table(clustered(stored), table_path, partition_by=["day"])
 
 
+def ingest_capture_files(spark: SparkSession, capture_root: str, table_path: str, quarantine_path: str) -> None:
+    """Load every capture file under ``capture_root`` into the stored table at ``table_path``."""
+    ingest_lines(capture.read_capture_files(spark, capture_root), table_path, quarantine_path)
+
+
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every capture line into a new stored table and read it back."""
     root = new_output_dir(spark, "ingest")

@@ -110,3 +110,23 @@ def test_read_capture_files_round_trip(spark, tmp_path):
         ("capture/2014/b.jsonl", 2): "{\"id\":4}",
     }
     assert os.path.exists(root / "capture" / "2014" / "a.jsonl")
+
+
+def test_ingest_capture_files(spark, tmp_path):
+    from geopulse.plans import loading
+
+    root = tmp_path / "landing" / "capture"
+    root.mkdir(parents=True)
+    with open(root / "a.jsonl", "w") as fh:
+        fh.write("\n".join(GOOD + BAD) + "\n")
+    table, quarantine = str(tmp_path / "posts"), str(tmp_path / "quarantine")
+    loading.ingest_capture_files(spark, str(tmp_path / "landing"), table, quarantine)
+    stored = spark.read.parquet(table)
+    assert stored.count() == len(GOOD)
+    assert sorted(r["line_no"] for r in spark.read.parquet(quarantine).collect()) == list(
+        range(len(GOOD) + 1, len(GOOD) + len(BAD) + 1)
+    )
+    first = stored.where("line_no = 1").first()
+    assert first["file_name"] == "capture/a.jsonl" and first["lon"] == -105.27
+    loading.ingest_capture_files(spark, str(tmp_path / "landing"), table, quarantine)
+    assert spark.read.parquet(table).count() == 2 * len(GOOD)
