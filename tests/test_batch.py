@@ -58,3 +58,13 @@ def test_search_chunks_give_the_same_totals(inputs, monkeypatch):
     monkeypatch.setattr(batch, "MAX_SEARCHES_PER_PASS", 5)
     chunked = sorted(map(tuple, batch.word_frequency_batch(posts, areas_df, picked, searches).collect()))
     assert chunked == one_pass
+
+
+def test_grid_join_without_broadcast(inputs, monkeypatch):
+    posts, areas_df, areas, _ = inputs
+    literal = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
+    monkeypatch.setattr(batch, "MAX_BROADCAST_AREAS", 0)
+    monkeypatch.setattr(batch, "MAX_BROADCAST_CELLS", 0)
+    joined = batch.region_count_batch(posts, areas_df, areas)
+    assert "BroadcastNestedLoopJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {r["area_id"]: r["n_tweets"] for r in joined.collect()} == literal
