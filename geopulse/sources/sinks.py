@@ -22,7 +22,7 @@ VERSION_LOG = "_versions"
 
 # Parquet timestamps written as INT64 micros carry min/max statistics, which
 # INT96 does not; time filters then skip row groups.
-_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @contextlib.contextmanager
@@ -45,7 +45,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with session_conf(df.sparkSession, _WRITE_CONF):
+    with session_conf(df.sparkSession, WRITE_CONF):
         writer.save(path)
 
 

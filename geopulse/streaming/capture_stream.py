@@ -31,7 +31,7 @@ from geopulse.operators.ingest import load_lines
 from geopulse.operators.matching import occurrences_column, with_normalized
 from geopulse.operators.posts import sorted_small
 from geopulse.sources.capture import parse_lines, split_capture_text
-from geopulse.sources.sinks import path_exists
+from geopulse.sources.sinks import WRITE_CONF, path_exists, session_conf
 from geopulse.sources.tables import Area
 
 CAPTURE_GLOB = "*.jsonl"
@@ -80,23 +80,30 @@ def ingest_stream(
     posts = load_lines(lines)
     bad = parse_lines(lines).where(F.col("corrupt")).select("file_name", "line_no", "arrived_at", "line")
     queries = []
-    for frame, path, name, parts in (
-        (posts, table_path, "posts", ["day"]),
-        (bad, quarantine_path, "quarantine", []),
-    ):
-        writer = (
-            frame.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .outputMode("append")
-        )
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start())
-    if until_caught_up:
-        for q in queries:
-            _run(q)
+    # Parquet timestamps as INT64 micros (with min/max statistics) for the
+    # whole run when it runs to completion; a long-running stream inherits
+    # the session's own setting.
+    with session_conf(spark, WRITE_CONF if until_caught_up else {}):
+        for frame, path, name, parts in (
+            (posts, table_path, "posts", ["day"]),
+            (bad, quarantine_path, "quarantine", []),
+        ):
+            writer = (
+                frame.writeStream.format("parquet")
+                .option("path", path)
+                .option("checkpointLocation", f"{checkpoint_root}/{name}")
+                .outputMode("append")
+            )
+            if parts:
+                writer = writer.partitionBy(*parts)
+            if until_caught_up:
+                writer = writer.trigger(availableNow=True)
+            else:
+                writer = writer.trigger(processingTime="10 seconds")
+            queries.append(writer.start())
+        if until_caught_up:
+            for q in queries:
+                _run(q)
     return queries
 
 
