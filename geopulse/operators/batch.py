@@ -40,6 +40,8 @@ MAX_PREFILTER_AREAS = 64
 CELL_DEG = 1.0
 # Most area-cell rows broadcast to every task on the grid path.
 MAX_BROADCAST_CELLS = 2_000_000
+# Most rows of a driver-side table built as one JVM literal.
+MAX_LITERAL_ROWS = 1000
 # Most (area, search) result rows broadcast when filling in zero counts.
 MAX_BROADCAST_RESULTS = 1_000_000
 # Most searches counted in one pass; longer lists are counted in chunks, so the
@@ -63,6 +65,13 @@ def _box(area: Area) -> geo.Box | None:
 
 def area_parameters(spark: SparkSession, areas: list[Area]) -> DataFrame:
     """One row of test parameters per area that can keep rows."""
+    rows = area_parameter_rows(areas)
+    if len(rows) <= MAX_LITERAL_ROWS:
+        return literal_table(spark, rows, PARAM_SCHEMA)
+    return spark.createDataFrame(rows, PARAM_SCHEMA)
+
+
+def area_parameter_rows(areas: list[Area]) -> list[tuple]:
     rows = []
     for a in areas:
         if a.empty:
@@ -75,7 +84,7 @@ def area_parameters(spark: SparkSession, areas: list[Area]) -> DataFrame:
             (a.area_id, a.start_s * 1000, a.end_s * 1000, lat_min, lat_max, lo1, hi1, lo2, hi2,
              float(a.lon), float(a.lat), float(a.radius_m), _covers_sphere(a))
         )
-    return literal_table(spark, rows, PARAM_SCHEMA)
+    return rows
 
 
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -120,30 +129,54 @@ def prefilter(posts: DataFrame, areas: list[Area]) -> DataFrame:
     return posts.where(pred)
 
 
-def _cell(value: Column, offset: float, count: int) -> Column:
-    return F.least(F.floor((value + F.lit(offset)) / F.lit(CELL_DEG)), F.lit(count - 1)).cast("int")
+_N_LAT_CELLS = int(180 / CELL_DEG)
+_N_LON_CELLS = int(360 / CELL_DEG)
 
 
-def _area_cells(spark: SparkSession, areas: list[Area]) -> DataFrame:
-    """(area_id, cell_lat, cell_lon) for every grid cell an area's box touches."""
-    rows = []
-    n_lat, n_lon = int(180 / CELL_DEG), int(360 / CELL_DEG)
-    for a in areas:
-        if a.empty:
-            continue
-        box = _box(a)
-        lat_lo, lat_hi = (-90.0, 90.0) if box is None else (box.lat_min, box.lat_max)
-        lon_ranges = ((-180.0, 180.0),) if box is None or box.lon_ranges is None else box.lon_ranges
-        lat_cells = range(
-            max(0, math.floor((lat_lo + 90) / CELL_DEG)), min(n_lat - 1, math.floor((lat_hi + 90) / CELL_DEG)) + 1
-        )
-        for lo, hi in lon_ranges:
-            lon_cells = range(
-                max(0, math.floor((lo + 180) / CELL_DEG)), min(n_lon - 1, math.floor((hi + 180) / CELL_DEG)) + 1
-            )
-            rows.extend((a.area_id, i, j) for i in lat_cells for j in lon_cells)
-    return spark.createDataFrame(rows, "area_id bigint, cell_lat int, cell_lon int").distinct()
+def _cell_index(value: float, offset: float, count: int) -> int:
+    return max(0, min(count - 1, math.floor((value + offset) / CELL_DEG)))
+
 
+def _cell_count(params_rows: list[tuple]) -> int:
+    """Number of (area, cell) rows the cell table will hold, computed without building it."""
+    total = 0
+    for r in params_rows:
+        _, _, _, lat_min, lat_max, lo1, hi1, lo2, hi2, *_ = r
+        lat_cells = _cell_index(lat_max, 90.0, _N_LAT_CELLS) - _cell_index(lat_min, 90.0, _N_LAT_CELLS) + 1
+        lon_cells = 0
+        for lo, hi in ((lo1, hi1), (lo2, hi2)):
+            if lo <= hi:
+                lon_cells += _cell_index(hi, 180.0, _N_LON_CELLS) - _cell_index(lo, 180.0, _N_LON_CELLS) + 1
+        total += lat_cells * lon_cells
+    return total
+
+
+def _cell_of(value: Column, offset: float, count: int) -> Column:
+    floor = F.floor((value + F.lit(offset)) / F.lit(CELL_DEG))
+    return F.greatest(F.lit(0), F.least(floor, F.lit(count - 1))).cast("int")
+
+
+def area_cells(params: DataFrame) -> DataFrame:
+    """The parameter table expanded to one row per grid cell each area's box touches.
+
+    The expansion runs on the executors (``sequence`` and ``explode``), so the
+    driver never materializes the cells. The two longitude ranges of an area
+    split at the antimeridian are disjoint, so no cell repeats.
+    """
+    ranges = F.filter(
+        F.array(
+            F.struct(F.col("lon1_lo").alias("lo"), F.col("lon1_hi").alias("hi")),
+            F.struct(F.col("lon2_lo").alias("lo"), F.col("lon2_hi").alias("hi")),
+        ),
+        lambda r: r["lo"] <= r["hi"],
+    )
+    lat_cells = F.sequence(_cell_of(F.col("lat_min"), 90.0, _N_LAT_CELLS), _cell_of(F.col("lat_max"), 90.0, _N_LAT_CELLS))
+    with_lat = params.select("*", F.explode(lat_cells).alias("cell_lat"))
+    with_range = with_lat.select("*", F.explode(ranges).alias("_range"))
+    lon_cells = F.sequence(
+        _cell_of(F.col("_range.lo"), 180.0, _N_LON_CELLS), _cell_of(F.col("_range.hi"), 180.0, _N_LON_CELLS)
+    )
+    return with_range.select(*params.columns, "cell_lat", F.explode(lon_cells).alias("cell_lon"))
 
 
 def area_pairs(posts: DataFrame, areas: list[Area]) -> DataFrame:
@@ -161,13 +194,13 @@ def area_pairs(posts: DataFrame, areas: list[Area]) -> DataFrame:
         p = {c: F.col(f"_p.{c}") for c in params.columns}
         joined = q.join(F.broadcast(params.alias("_p")), _keeps(p, lon, lat, ms), "inner")
         return joined.select(*cols, F.col("_p.area_id").alias("area_id"))
-    cells = _area_cells(spark, areas).join(params, "area_id")
-    if cells.count() <= MAX_BROADCAST_CELLS:
+    cells = area_cells(params)
+    if _cell_count(area_parameter_rows(areas)) <= MAX_BROADCAST_CELLS:
         cells = F.broadcast(cells)
     keyed = q.withColumns(
         {
-            "_cell_lat": _cell(F.col("_q.lat"), 90.0, int(180 / CELL_DEG)),
-            "_cell_lon": _cell(F.col("_q.lon"), 180.0, int(360 / CELL_DEG)),
+            "_cell_lat": _cell_of(F.col("_q.lat"), 90.0, _N_LAT_CELLS),
+            "_cell_lon": _cell_of(F.col("_q.lon"), 180.0, _N_LON_CELLS),
         }
     ).alias("_q")
     c = cells.alias("_p")

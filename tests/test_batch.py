@@ -68,3 +68,11 @@ def test_grid_join_without_broadcast(inputs, monkeypatch):
     joined = batch.region_count_batch(posts, areas_df, areas)
     assert "BroadcastNestedLoopJoin" not in joined._jdf.queryExecution().executedPlan().toString()
     assert {r["area_id"]: r["n_tweets"] for r in joined.collect()} == literal
+
+
+def test_cell_count_matches_cell_table(spark, inputs):
+    _, _, areas, _ = inputs
+    rows = batch.area_parameter_rows(areas)
+    cells = batch.area_cells(batch.area_parameters(spark, areas))
+    assert cells.count() == batch._cell_count(rows)
+    assert cells.select("area_id", "cell_lat", "cell_lon").distinct().count() == cells.count()
