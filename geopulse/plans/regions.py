@@ -1,4 +1,9 @@
-"""Region and time jobs over the stored post table."""
+"""Region and time jobs over the stored post table.
+
+``table`` names the posts table in the data folder: the stored ``tweet_docs``
+by default, or a table written in the day-and-place layout (which prunes
+partitions and row groups) under another name.
+"""
 
 from __future__ import annotations
 
@@ -9,40 +14,40 @@ from geopulse.operators.posts import post_view
 from geopulse.sources import tables
 
 
-def _posts_and_area(spark: SparkSession, data_dir: str, area_id: int, with_tags: bool = False):
-    posts = post_view(tables.tweet_docs(spark, data_dir), with_tags=with_tags)
+def _posts_and_area(spark: SparkSession, data_dir: str, area_id: int, table: str, with_tags: bool = False):
+    posts = post_view(tables.read_table(spark, data_dir, table), with_tags=with_tags)
     area = tables.load_area(tables.watch_areas(spark, data_dir), area_id)
     return posts, area
 
 
-def region_count(spark: SparkSession, data_dir: str, area_id: int = 1) -> DataFrame:
+def region_count(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Stored posts inside one saved area's circle and interval."""
-    posts, area = _posts_and_area(spark, data_dir, area_id)
+    posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return frequency.region_count(posts, area)
 
 
-def region_count_by_day(spark: SparkSession, data_dir: str, area_id: int = 2) -> DataFrame:
+def region_count_by_day(spark: SparkSession, data_dir: str, area_id: int = 2, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Daily counts of stored posts inside one saved area."""
-    posts, area = _posts_and_area(spark, data_dir, area_id)
+    posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return frequency.region_count_by_day(posts, area)
 
 
-def within_radius(spark: SparkSession, data_dir: str, area_id: int = 1) -> DataFrame:
+def within_radius(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Stored posts inside one saved circle, with their distance to its centre."""
-    posts, area = _posts_and_area(spark, data_dir, area_id)
+    posts, area = _posts_and_area(spark, data_dir, area_id, table)
     kept = filters.with_distance(filters.within_radius(posts, area), area)
     return kept.select("doc_id", "distance_m")
 
 
-def within_interval(spark: SparkSession, data_dir: str, area_id: int = 1) -> DataFrame:
+def within_interval(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Stored posts inside one saved closed interval."""
-    posts, area = _posts_and_area(spark, data_dir, area_id)
+    posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return filters.within_interval(posts, area).select("doc_id", "timestamp")
 
 
-def within_region_time(spark: SparkSession, data_dir: str, area_id: int = 1) -> DataFrame:
+def within_region_time(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Stored posts inside both the circle and the interval of one saved area."""
-    posts, area = _posts_and_area(spark, data_dir, area_id)
+    posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return filters.within_region_time(posts, area).select("doc_id", "timestamp", "lon", "lat")
 
 
@@ -98,9 +103,9 @@ SELECT doc_id, distance_m FROM k WHERE distance_m <= radius_m
 
 
 
-def region_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_count_batch(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Stored posts inside every saved area, each with its own circle and interval."""
-    posts = post_view(tables.tweet_docs(spark, data_dir), with_tags=False)
+    posts = post_view(tables.read_table(spark, data_dir, table), with_tags=False)
     areas_df = tables.watch_areas(spark, data_dir)
     return batch.region_count_batch(posts, areas_df, tables.load_areas(areas_df))
 

@@ -45,3 +45,21 @@ def test_plan_prunes_days_and_places(both):
     assert "PartitionFilters: [" in plan and "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "lat" in pushed and "lon" in pushed and "timestamp" in pushed
+
+
+def test_jobs_read_a_named_layout_table(spark, sf01, tmp_path):
+    from geopulse.plans import regions, words
+
+    folder = str(tmp_path / "data")
+    docs = tables.tweet_docs(spark, sf01)
+    layout.write_clustered(layout.canonical_posts(docs), tables.table_path(folder, "tweet_posts"))
+    for name in (tables.WATCH_AREAS, tables.WATCH_WORDS):
+        tables.read_table(spark, sf01, name).write.parquet(tables.table_path(folder, name))
+    assert regions.region_count(spark, folder, 2, table="tweet_posts").first() == regions.region_count(spark, sf01, 2).first()
+    assert (
+        words.word_frequency_by_day(spark, folder, 1, 5, table="tweet_posts").collect()
+        == words.word_frequency_by_day(spark, sf01, 1, 5).collect()
+    )
+    assert sorted(words.word_frequency_batch(spark, folder, table="tweet_posts").collect()) == sorted(
+        words.word_frequency_batch(spark, sf01).collect()
+    )
