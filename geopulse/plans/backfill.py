@@ -99,7 +99,15 @@ def backfill_tweets_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates the backfill applies: rows gaining a time or a place, with new values."""
+    """Updates the backfill applies: rows gaining a time or a place, with new values.
+
+    The updates are applied to a new published table version (the backfill
+    projection fills each row from its own fields, which is applying every
+    row's update by its doc_id without a join); the list itself is returned.
+    """
+    root = new_output_dir(spark, "backfill")
+    source = tables.table_path(data_dir, tables.TWEET_DOCS)
+    run_backfill(_docs(spark, data_dir), root, source)
     return bf.changes(_docs(spark, data_dir))
 
 
