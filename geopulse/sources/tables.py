@@ -153,3 +153,21 @@ def load_search(words: DataFrame, word_id: int) -> Search:
     if len(found) != 1:
         raise KeyError(f"search {word_id} not found")
     return found[0]
+
+
+def make_search(
+    spark: SparkSession,
+    word: str,
+    match_type: str | None = "exact",
+    regex: bool = False,
+    include_hashtags: bool = True,
+) -> Search:
+    """A search from its options, normalized and checked like a saved one."""
+    row = spark.range(1).select(
+        F.lit(None).cast("bigint").alias("word_id"),
+        F.lit(word).alias("word"),
+        F.lit(match_type).cast("string").alias("match_type"),
+        F.lit(bool(regex)).alias("regex"),
+        F.lit(bool(include_hashtags)).alias("include_hashtags"),
+    )
+    return load_searches(row)[0]
