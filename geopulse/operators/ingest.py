@@ -124,7 +124,7 @@ def loaded_posts(parsed: DataFrame) -> DataFrame:
 
 def load_lines(lines: DataFrame) -> DataFrame:
     """Parse capture lines and keep the stored post rows."""
-    return loaded_posts(parse_lines(lines))
+    return loaded_posts(parse_lines(lines, objects_only=True))
 
 
 def stored_refs(stored: DataFrame) -> DataFrame:

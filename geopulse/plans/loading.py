@@ -34,7 +34,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture.parse_lines(_lines(spark, data_dir)).where(~F.col("corrupt"))
+    return capture.parse_lines(_lines(spark, data_dir), objects_only=True)
 
 
 def read_tweets_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,20 +86,27 @@ def is_json_object(line: Column) -> Column:
     return F.coalesce(line.rlike(_OBJECT_START) & in_array & as_member, F.lit(False))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, objects_only: bool = False) -> DataFrame:
     """Line keys, ``corrupt`` and the typed post fields (NULL for corrupt lines).
 
     Output: the input columns, corrupt, id, text, created_at, timestamp_ms,
     timestamp_text, coordinates, geo, location, hashtags, id_str, user_id,
-    screen_name, lang, entities.
+    screen_name, lang, entities. With ``objects_only`` the lines that are not
+    one JSON object are dropped first, so the check runs once per line and
+    fields are decoded without repeating it.
     """
     wrapped = F.from_json(
         F.concat(F.lit("["), F.col("line"), F.lit("]")),
         T.ArrayType(POST_SCHEMA),
         {"mode": "PERMISSIVE"},
     )
-    staged = lines.withColumn("corrupt", ~is_json_object(F.col("line")))
-    staged = staged.withColumn("_p", F.when(~F.col("corrupt"), F.get(wrapped, 0)))
+    if objects_only:
+        staged = lines.where(is_json_object(F.col("line"))).withColumns(
+            {"corrupt": F.lit(False), "_p": F.get(wrapped, 0)}
+        )
+    else:
+        staged = lines.withColumn("corrupt", ~is_json_object(F.col("line")))
+        staged = staged.withColumn("_p", F.when(~F.col("corrupt"), F.get(wrapped, 0)))
     p = F.col("_p")
     return staged.select(
         *[c for c in lines.columns],
