@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.text import Search
 from geopulse.functions.time import utc_day
 from geopulse.operators.filters import within_region_time
-from geopulse.operators.matching import occurrences_column, text_count_column, with_normalized
+from geopulse.operators.matching import occurrences_column, text_count_column, with_normalized, with_tokens
 from geopulse.operators.posts import sorted_small
 from geopulse.sources.tables import Area
 
@@ -42,8 +42,8 @@ def region_count_by_day(posts: DataFrame, area: Area) -> DataFrame:
 def _counted(posts: DataFrame, area: Area, search: Search, text_only: bool) -> DataFrame:
     kept = within_region_time(posts, area)
     tags = search.include_hashtags and not text_only
-    frame = with_normalized(kept, tags=tags)
-    n = text_count_column(search) if text_only else occurrences_column(search)
+    frame = with_tokens(with_normalized(kept, tags=tags))
+    n = text_count_column(search, True) if text_only else occurrences_column(search, True)
     return frame.select(_day_text(frame).alias("day"), n.alias("n"))
 
 

@@ -76,14 +76,14 @@ def occurrences_column(search: Search, tokens_column: bool = False) -> Column:
 def count_per_post(posts: DataFrame, search: Search, part: str) -> DataFrame:
     """doc_id, n for ``part`` in {'text', 'tags', 'both'} (both follows the search)."""
     if part == "text":
-        frame = with_normalized(posts, tags=False)
-        n = text_count_column(search)
+        frame = with_tokens(with_normalized(posts, tags=False))
+        n = text_count_column(search, True)
     elif part == "tags":
         frame = with_normalized(posts, text=False)
         n = tag_count_column(search)
     else:
-        frame = with_normalized(posts, tags=search.include_hashtags)
-        n = occurrences_column(search)
+        frame = with_tokens(with_normalized(posts, tags=search.include_hashtags))
+        n = occurrences_column(search, True)
     return frame.select("doc_id", n.cast("bigint").alias("n"))
 
 
