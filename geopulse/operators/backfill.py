@@ -53,10 +53,15 @@ def backfill(docs: DataFrame) -> DataFrame:
     already stores them (rows written by the load) keeps its non-NULL values.
     """
     filled = docs.withColumns({"timestamp": filled_timestamp(), "location": filled_location()})
+    return with_place_and_day(filled, docs.columns)
+
+
+def with_place_and_day(filled: DataFrame, input_columns: list[str]) -> DataFrame:
+    """Add lon, lat and day from the filled location and timestamp."""
     lon, lat = point_lon(F.col("location")), point_lat(F.col("location"))
-    if "lon" in docs.columns:
+    if "lon" in input_columns:
         lon = F.coalesce(F.col("lon"), lon)
-    if "lat" in docs.columns:
+    if "lat" in input_columns:
         lat = F.coalesce(F.col("lat"), lat)
     return filled.withColumns({"lon": lon, "lat": lat, "day": utc_day(F.col("timestamp"))})
 
@@ -101,5 +106,18 @@ def report(docs: DataFrame) -> DataFrame:
 
 def observed_backfill(docs: DataFrame, observation) -> DataFrame:
     """The backfill, with ``inspected``/``updated`` gathered by ``observation``
-    while the output is written, so the counts cost no extra pass."""
-    return backfill(docs.observe(observation, *report_columns(docs)))
+    while the output is written, so the counts cost no extra pass.
+
+    The counts are taken on the filled columns and two flags of what was
+    missing, so every source field is parsed once per row.
+    """
+    flagged = docs.withColumns(
+        {"_no_ts": F.col("timestamp").isNull(), "_no_loc": F.col("location").isNull()}
+    ).withColumns({"timestamp": filled_timestamp(), "location": filled_location()})
+    gained = (F.col("_no_ts") & F.col("timestamp").isNotNull()) | (F.col("_no_loc") & F.col("location").isNotNull())
+    observed = flagged.observe(
+        observation,
+        F.count_if(F.col("_no_ts") | F.col("_no_loc")).cast("bigint").alias("inspected"),
+        F.count_if(gained).cast("bigint").alias("updated"),
+    )
+    return with_place_and_day(observed.drop("_no_ts", "_no_loc"), docs.columns)
