@@ -16,7 +16,8 @@ from geopulse.sources.tables import Area, make_search
 
 
 def _area(lon: float, lat: float, radius_m: float | None, start_s: int, end_s: int) -> Area:
-    return Area(None, float(lon), float(lat), None if radius_m is None else float(radius_m), int(start_s), int(end_s))
+    radius = None if radius_m is None else float(radius_m)
+    return Area(None, float(lon), float(lat), radius, int(start_s), int(end_s))
 
 
 def count_region(

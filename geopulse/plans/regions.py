@@ -20,32 +20,57 @@ def _posts_and_area(spark: SparkSession, data_dir: str, area_id: int, table: str
     return posts, area
 
 
-def region_count(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
+def region_count(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Stored posts inside one saved area's circle and interval."""
     posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return frequency.region_count(posts, area)
 
 
-def region_count_by_day(spark: SparkSession, data_dir: str, area_id: int = 2, table: str = tables.TWEET_DOCS) -> DataFrame:
+def region_count_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 2,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Daily counts of stored posts inside one saved area."""
     posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return frequency.region_count_by_day(posts, area)
 
 
-def within_radius(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
+def within_radius(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Stored posts inside one saved circle, with their distance to its centre."""
     posts, area = _posts_and_area(spark, data_dir, area_id, table)
     kept = filters.with_distance(filters.within_radius(posts, area), area)
     return kept.select("doc_id", "distance_m")
 
 
-def within_interval(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
+def within_interval(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Stored posts inside one saved closed interval."""
     posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return filters.within_interval(posts, area).select("doc_id", "timestamp")
 
 
-def within_region_time(spark: SparkSession, data_dir: str, area_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
+def within_region_time(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Stored posts inside both the circle and the interval of one saved area."""
     posts, area = _posts_and_area(spark, data_dir, area_id, table)
     return filters.within_region_time(posts, area).select("doc_id", "timestamp", "lon", "lat")

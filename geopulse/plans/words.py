@@ -18,7 +18,12 @@ from geopulse.operators.posts import post_view
 from geopulse.sources import tables
 
 
-def _posts(spark: SparkSession, data_dir: str, with_tags: bool = True, table: str = tables.TWEET_DOCS) -> DataFrame:
+def _posts(
+    spark: SparkSession,
+    data_dir: str,
+    with_tags: bool = True,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     return post_view(tables.read_table(spark, data_dir, table), with_tags=with_tags)
 
 
@@ -89,42 +94,78 @@ def tweet_occurrences(spark: SparkSession, data_dir: str, word_id: int = 1) -> D
     return matching.tweet_occurrences(_posts(spark, data_dir, search.include_hashtags), search)
 
 
-def word_frequency(spark: SparkSession, data_dir: str, area_id: int = 1, word_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
+def word_frequency(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    word_id: int = 1,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Occurrences of a saved search inside a saved area."""
     search = _search(spark, data_dir, word_id)
     posts = _posts(spark, data_dir, search.include_hashtags, table)
     return frequency.word_frequency(posts, _area(spark, data_dir, area_id), search)
 
 
-def word_frequency_substring(spark: SparkSession, data_dir: str, area_id: int = 1, word_id: int = 2, table: str = tables.TWEET_DOCS) -> DataFrame:
+def word_frequency_substring(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    word_id: int = 2,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Word frequency with the search forced to substring mode."""
     search = replace(_search(spark, data_dir, word_id), mode=SUBSTRING)
     posts = _posts(spark, data_dir, search.include_hashtags, table)
     return frequency.word_frequency(posts, _area(spark, data_dir, area_id), search)
 
 
-def word_frequency_regex(spark: SparkSession, data_dir: str, area_id: int = 1, word_id: int = 8, table: str = tables.TWEET_DOCS) -> DataFrame:
+def word_frequency_regex(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    word_id: int = 8,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Word frequency with the search forced to regular-expression mode."""
     search = replace(_search(spark, data_dir, word_id), mode=REGEX)
     posts = _posts(spark, data_dir, search.include_hashtags, table)
     return frequency.word_frequency(posts, _area(spark, data_dir, area_id), search)
 
 
-def word_frequency_text_only(spark: SparkSession, data_dir: str, area_id: int = 1, word_id: int = 4, table: str = tables.TWEET_DOCS) -> DataFrame:
+def word_frequency_text_only(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    word_id: int = 4,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Word frequency over post text alone; hashtags are never read."""
     search = replace(_search(spark, data_dir, word_id), include_hashtags=False)
     posts = _posts(spark, data_dir, with_tags=False, table=table)
     return frequency.word_frequency(posts, _area(spark, data_dir, area_id), search, text_only=True)
 
 
-def word_frequency_by_day(spark: SparkSession, data_dir: str, area_id: int = 1, word_id: int = 1, table: str = tables.TWEET_DOCS) -> DataFrame:
+def word_frequency_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    word_id: int = 1,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Daily series of a saved search's occurrences inside a saved area."""
     search = _search(spark, data_dir, word_id)
     posts = _posts(spark, data_dir, search.include_hashtags, table)
     return frequency.word_frequency_by_day(posts, _area(spark, data_dir, area_id), search)
 
 
-def word_frequency_by_day_regex(spark: SparkSession, data_dir: str, area_id: int = 1, word_id: int = 3, table: str = tables.TWEET_DOCS) -> DataFrame:
+def word_frequency_by_day_regex(
+    spark: SparkSession,
+    data_dir: str,
+    area_id: int = 1,
+    word_id: int = 3,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Daily series in regular-expression mode; text matches count every day."""
     search = replace(_search(spark, data_dir, word_id), mode=REGEX)
     posts = _posts(spark, data_dir, search.include_hashtags, table)
@@ -139,7 +180,11 @@ def word_frequency_batch(spark: SparkSession, data_dir: str, table: str = tables
     return batch.word_frequency_batch(posts, areas_df, tables.load_areas(areas_df), searches)
 
 
-def word_frequency_by_day_batch(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
+def word_frequency_by_day_batch(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = tables.TWEET_DOCS,
+) -> DataFrame:
     """Daily occurrences for every pair of saved area and saved search."""
     areas = tables.load_areas(tables.watch_areas(spark, data_dir))
     searches = tables.load_searches(tables.watch_words(spark, data_dir))
