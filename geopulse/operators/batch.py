@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions import geo
-from geopulse.functions.text import Search
+from geopulse.functions.text import EXACT, Search, count_equal
 from geopulse.functions.time import utc_day
 from geopulse.operators.filters import interval_predicate
 from geopulse.operators.matching import occurrences_column, with_normalized, with_tokens
@@ -237,8 +237,8 @@ def _occurrence_sums(posts: DataFrame, areas: list[Area], searches: list[Search]
         return out
     candidates = spread(prefilter(posts, areas))
     tags = any(s.include_hashtags for s in searches)
-    frame = with_tokens(with_normalized(candidates, tags=tags))
-    counts = {f"n{i}": occurrences_column(s, tokens_column=True) for i, s in enumerate(searches)}
+    frame = with_exact_hits(with_tokens(with_normalized(candidates, tags=tags)), searches, tags)
+    counts = {f"n{i}": _count(s, frame) for i, s in enumerate(searches)}
     keys = ["timestamp", "lon", "lat"]
     extra = [_day(frame).cast("string").alias("day")] if by_day else []
     counted = frame.select(*keys, *extra, *[c.alias(k) for k, c in counts.items()])
@@ -259,6 +259,30 @@ def _occurrence_sums(posts: DataFrame, areas: list[Area], searches: list[Search]
     return sums.select(*group, per_word)
 
 
+def with_exact_hits(frame: DataFrame, searches: list[Search], tags: bool) -> DataFrame:
+    """Add the tokens (and tags) equal to any exact search word, found in one pass.
+
+    Each exact search then counts its word in these few hits instead of
+    scanning all tokens again.
+    """
+    words = sorted({s.word for s in searches if s.mode == EXACT})
+    if len(words) < 2:
+        return frame
+    cols = {"_exact_tokens": F.filter("norm_tokens", lambda t: t.isin(words))}
+    if tags:
+        cols["_exact_tags"] = F.filter("norm_tags", lambda h: h.isin(words))
+    return frame.withColumns(cols)
+
+
+def _count(search: Search, frame: DataFrame) -> Column:
+    if search.mode != EXACT or "_exact_tokens" not in frame.columns:
+        return occurrences_column(search, tokens_column=True)
+    n = count_equal(F.col("_exact_tokens"), search.word)
+    if search.include_hashtags:
+        n = n + count_equal(F.col("_exact_tags"), search.word)
+    return n
+
+
 def word_frequency_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area], searches: list[Search]) -> DataFrame:
     """area_id, word_id, occurrences for every (area, search) pair, 0 when nothing counts."""
     sums = _occurrence_sums(posts, areas, searches, by_day=False)
