@@ -114,16 +114,29 @@ def _changelog_sink(path: str):
     return write
 
 
-def _run_changelog(frame: DataFrame, changelog: str, checkpoint: str, until_caught_up: bool):
+# State partitions of the running counts. Their state is one row per area or
+# per day, so a few partitions hold it at any input size; the number is fixed
+# in the checkpoint when a stream first starts.
+STATE_PARTITIONS = 8
+
+
+def _run_changelog(
+    frame: DataFrame, changelog: str, checkpoint: str, until_caught_up: bool, state_partitions: int = STATE_PARTITIONS
+):
     writer = (
         frame.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_changelog_sink(changelog))
     )
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    if until_caught_up:
-        _run(query)
+    spark = frame.sparkSession
+    # The setting is held for the whole run when it runs to completion; a
+    # long-running stream takes the session's own shuffle partitions.
+    conf = {"spark.sql.shuffle.partitions": str(state_partitions)} if until_caught_up else {}
+    with session_conf(spark, conf):
+        query = writer.start()
+        if until_caught_up:
+            _run(query)
     return query
 
 
