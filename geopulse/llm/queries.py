@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import mixing, sharding, sketch
+from geopulse.llm import mixing, sharding, simhash, sketch
 from geopulse.llm.common import with_position
 
 
@@ -59,3 +59,10 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         (F.col("position") - F.col("start")).alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it is in."""
+    found = simhash.near_duplicates(_documents(spark, data_dir), shingle_words=4, distance=4)
+    digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
