@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import mixing, sharding, simhash, sketch
+from geopulse.llm import mixing, sharding, simhash, sketch, toxicity
 from geopulse.llm.common import with_position
 
 
@@ -66,3 +66,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_documents(spark, data_dir), shingle_words=4, distance=4)
     digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that leaves out the held-out quarter."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(docs.join(labels, "doc_id").where(_fold(4) != 2))
+    scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), model.column().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
