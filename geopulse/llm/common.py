@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,3 +58,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, also where ``body``
     uses it inside the function of an array expression."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def pieces(texts: Iterable[str], overlap: int, most: int = 1 << 20) -> Iterator[list[tuple[int, int, str]]]:
+    """All texts in groups of about ``most`` characters, as (index of the text,
+    offset, piece). Longer texts are cut into pieces that overlap, so memory
+    stays bounded whatever the length."""
+    group, size = [], 0
+    for index, text in enumerate(texts):
+        for start in range(0, max(len(text) - overlap, 1), most):
+            piece = text[start : start + most + overlap]
+            if group and size + len(piece) > most + overlap:
+                yield group
+                group, size = [], 0
+            group.append((index, start, piece))
+            size += len(piece)
+    if group:
+        yield group

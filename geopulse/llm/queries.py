@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import mixing, sharding, simhash, sketch, toxicity
+from geopulse.llm import decontamination, mixing, sharding, simhash, sketch, toxicity
 from geopulse.llm.common import with_position
 
 
@@ -79,3 +79,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id").where(_fold(4) != 2))
     scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), model.column().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage in every document, with its edits and place."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return docs.select("doc_id", F.inline(decontamination.leaks(benchmark)))
