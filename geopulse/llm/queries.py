@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, mixing, sharding, simhash, sketch, toxicity
+from geopulse.llm import decontamination, language_id, mixing, sharding, simhash, sketch, toxicity
 from geopulse.llm.common import with_position
 
 
@@ -86,3 +86,11 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return docs.select("doc_id", F.inline(decontamination.leaks(benchmark)))
+
+
+def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by profiles that leave out the held-out fifth."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "lang")
+    profiles = language_id.learn_profiles(docs.where(_fold(5) != 0))
+    found = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), language_id.detect(profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
