@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, language_id, mixing, sharding, simhash, sketch, toxicity
+from geopulse.llm import decontamination, language_id, license_scan, mixing, sharding, simhash, sketch, toxicity
 from geopulse.llm.common import with_position
 
 
@@ -94,3 +94,22 @@ def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = language_id.learn_profiles(docs.where(_fold(5) != 0))
     found = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), language_id.detect(profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+# Phrases whose places are counted in every document, and their labels.
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    docs = _documents(spark, data_dir).select("doc_id", license_scan.scan(LICENSE_PHRASES).alias("s"))
+    return docs.select(
+        "doc_id",
+        "s.n_words",
+        F.col("s.n_phrases").alias("n_base"),
+        "s.first_word",
+        "s.last_word",
+        F.array_join("s.phrase_labels", ",").alias("base_labels"),
+        F.array_join("s.labels", ",").alias("labels"),
+        "s.score",
+    )
