@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, language_id, license_scan, mixing, sharding, simhash, sketch, toxicity
+from geopulse.llm import decontamination, language_id, license_scan, mixing, ngram_lm, sharding, simhash, sketch, toxicity
 from geopulse.llm.common import with_position
 
 
@@ -113,3 +113,13 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("s.labels", ",").alias("labels"),
         "s.score",
     )
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document, by a model that leaves out the held-out seventh."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    model = ngram_lm.train(docs.where(_fold(7) != 2))
+    scored = docs.select("doc_id", (_fold(7) == 2).alias("held_out"), model.column().alias("s"))
+    return scored.select(
+        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score"
+    )
