@@ -18,7 +18,7 @@ SHARDS = 24
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the toxicity model, trained on the labels, does not flag."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     return docs.where(model.column() < toxicity.THRESHOLD)
 
 

@@ -76,7 +76,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that leaves out the held-out quarter."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").where(_fold(4) != 2))
+    model = toxicity.train(docs, labels.where(_fold(4) != 2))
     scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), model.column().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

@@ -107,17 +107,20 @@ def fit(rows: list[tuple[int, list[str]]], swap_penalty: float = SWAP_PENALTY, s
     return ToxicityModel({w: float(weights[i]) for w, i in index.items()}, float(bias))
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
-    """Train on rows of (doc_id, text, toxic).
-
-    At most ``max_rows`` rows are used, those with the smallest hashes of
-    doc_id; rows without a label are ignored. Without any labelled row every
-    text scores 0.5.
+def train(
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, swap_penalty: float = SWAP_PENALTY
+) -> ToxicityModel:
+    """Train on texts of ``docs`` (doc_id, text) by ``labels`` (doc_id, toxic).
+
+    At most ``max_rows`` labels are used, those with the smallest hashes of
+    doc_id, so they can be sent to the texts; rows without a label are ignored.
+    Without any labelled text every text scores 0.5.
     """
-    rows = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    texts = stored(rows.join(sample, "doc_id", "left_semi").select("doc_id", "toxic", F.array_distinct(words).alias("words")))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = stored(rows.select("toxic", F.array_distinct(words).alias("words")))
     n, positive = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return ToxicityModel({}, 0.0)
