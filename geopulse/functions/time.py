@@ -18,7 +18,7 @@ MIN_EPOCH_MILLIS = MIN_EPOCH_SECONDS * 1000
 MAX_EPOCH_MILLIS = MAX_EPOCH_SECONDS * 1000 + 999
 
 # Text of an integer: an optional minus sign and decimal digits, nothing else.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # English `EEE MMM dd HH:mm:ss Z yyyy`, e.g. `Tue Dec 31 00:14:22 -0700 2013`.
 # The weekday must be an English abbreviation but is not checked against the date.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from geopulse.functions import geo
 from geopulse.functions.text import EXACT, Search, count_equal
 from geopulse.functions.time import utc_day
-from geopulse.operators.filters import interval_predicate
+from geopulse.operators.filters import clamp_millis, interval_predicate
 from geopulse.operators.matching import occurrences_column, with_normalized, with_tokens
 from geopulse.operators.posts import spread
 from geopulse.sources.tables import Area
@@ -81,7 +81,7 @@ def area_parameter_rows(areas: list[Area]) -> list[tuple]:
         ranges = ((-180.0, 180.0),) if box is None or box.lon_ranges is None else box.lon_ranges
         (lo1, hi1), (lo2, hi2) = ranges[0], (ranges[1] if len(ranges) > 1 else (1.0, -1.0))
         rows.append(
-            (a.area_id, a.start_s * 1000, a.end_s * 1000, lat_min, lat_max, lo1, hi1, lo2, hi2,
+            (a.area_id, clamp_millis(a.start_s * 1000), clamp_millis(a.end_s * 1000), lat_min, lat_max, lo1, hi1, lo2, hi2,
              float(a.lon), float(a.lat), float(a.radius_m), _covers_sphere(a))
         )
     return rows
@@ -285,6 +285,8 @@ def _count(search: Search, frame: DataFrame) -> Column:
 
 def word_frequency_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area], searches: list[Search]) -> DataFrame:
     """area_id, word_id, occurrences for every (area, search) pair, 0 when nothing counts."""
+    if not searches:
+        return posts.sparkSession.createDataFrame([], "area_id bigint, word_id bigint, occurrences bigint")
     sums = _occurrence_sums(posts, areas, searches, by_day=False)
     word_ids = F.array(*[F.lit(s.word_id).cast("bigint") for s in searches])
     grid = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"), F.explode(word_ids).alias("word_id"))
@@ -297,5 +299,7 @@ def word_frequency_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area
 
 def word_frequency_by_day_batch(posts: DataFrame, areas: list[Area], searches: list[Search]) -> DataFrame:
     """area_id, word_id, day, occurrences for every day an area keeps rows."""
+    if not searches:
+        return posts.sparkSession.createDataFrame([], "area_id bigint, word_id bigint, day string, occurrences bigint")
     sums = _occurrence_sums(posts, areas, searches, by_day=True)
     return sums.select("area_id", "word_id", "day", "occurrences")

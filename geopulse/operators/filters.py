@@ -20,7 +20,7 @@ from geopulse.functions.time import (
 from geopulse.sources.tables import Area
 
 
-def _clamp_millis(ms: int) -> int:
+def clamp_millis(ms: int) -> int:
     return max(MIN_EPOCH_MILLIS, min(MAX_EPOCH_MILLIS, ms))
 
 
@@ -37,9 +37,9 @@ def interval_predicate(ts: Column, start_s: int, end_s: int, day: Column | None
         return F.lit(False)
     pred = ts.isNotNull()
     if lo_ms > MIN_EPOCH_MILLIS:
-        pred = pred & (ts >= F.timestamp_millis(F.lit(_clamp_millis(lo_ms))))
+        pred = pred & (ts >= F.timestamp_millis(F.lit(clamp_millis(lo_ms))))
     if hi_ms <= MAX_EPOCH_MILLIS:
-        pred = pred & (ts < F.timestamp_millis(F.lit(_clamp_millis(hi_ms))))
+        pred = pred & (ts < F.timestamp_millis(F.lit(clamp_millis(hi_ms))))
     if day is not None:
         lo_day = max(start_s, MIN_EPOCH_MILLIS // 1000) // SECONDS_PER_DAY
         hi_day = min(end_s, MAX_EPOCH_MILLIS // 1000) // SECONDS_PER_DAY

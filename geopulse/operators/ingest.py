@@ -9,7 +9,8 @@ Load-time rules, applied as one projection after parsing:
   2, 1 (stored [lat, lon]) when it has two or more, else the line's own
   ``location`` items 1, 2.
 
-Stored rows keep every other source field. The stored table is appended to,
+Stored rows keep every other source field in ``source_json``, the object as
+received. The stored table is appended to,
 never deduplicated, and written partitioned by UTC day and laid out by place.
 """
 
@@ -52,6 +53,7 @@ STORED_COLUMNS = [
     "lang",
     "lon",
     "lat",
+    "source_json",
     "day",
 ]
 

@@ -35,25 +35,31 @@ def field_coverage(docs: DataFrame) -> DataFrame:
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def _smallest_row(docs: DataFrame):
-    return F.min_by(F.struct(*[F.col(c) for c in docs.columns]), F.col("doc_id"))
+def _sample(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The row with the smallest doc_id as ``row``, NULL when empty, and the row count.
+
+    The id is found from its column alone, so only one row is read whole.
+    """
+    doc_id, n = docs.agg(F.min("doc_id"), F.count(F.lit(1))).first()
+    rows = docs.where(F.col("doc_id") == F.lit(doc_id).cast(docs.schema["doc_id"].dataType))
+    return rows.agg(F.first(F.struct(*[F.col(c) for c in docs.columns])).alias("row")), n
 
 
 def sample_tweet(docs: DataFrame) -> DataFrame:
     """doc_id and JSON of the row with the smallest doc_id; no row when empty."""
-    best = docs.agg(_smallest_row(docs).alias("row"))
+    best, _ = _sample(docs)
     return best.where(F.col("row").isNotNull()).select(
         F.col("row.doc_id").alias("doc_id"), F.to_json(F.col("row"), _JSON_OPTIONS).alias("json")
     )
 
 
 def inspect_tweets(docs: DataFrame) -> DataFrame:
-    """n_tweets, sample_json, has_timestamp, has_location in one pass."""
-    agg = docs.agg(F.count(F.lit(1)).cast("bigint").alias("n_tweets"), _smallest_row(docs).alias("row"))
+    """n_tweets, sample_json, has_timestamp, has_location."""
+    sample, n = _sample(docs)
     row = F.col("row")
     present = row.isNotNull()
-    return agg.select(
-        "n_tweets",
+    return sample.select(
+        F.lit(n).cast("bigint").alias("n_tweets"),
         F.when(present, F.to_json(row, _JSON_OPTIONS)).alias("sample_json"),
         F.when(present, row.getField("timestamp").isNotNull()).alias("has_timestamp"),
         F.when(present, row.getField("location").isNotNull()).alias("has_location"),

@@ -88,7 +88,7 @@ def sorted_small(df: DataFrame, *order) -> DataFrame:
 
     A global ``orderBy`` samples its input to pick range bounds, an extra job;
     a per-day or per-area result is tiny, so it is gathered into one partition
-    and sorted there instead. Use only on outputs whose size is bounded by the
+    and sorted there instead; the aggregation before it stays parallel. Use only on outputs whose size is bounded by the
     number of groups, never on rows of posts.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)

@@ -7,8 +7,11 @@ job commits, together with the inspected and updated counts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geopulse.operators import backfill as bf
 from geopulse.session import new_output_dir
@@ -21,6 +24,10 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.tweet_docs(spark, data_dir)
 
 
+def _filled_schema(spark: SparkSession, data_dir: str) -> StructType:
+    return bf.observed_backfill(_docs(spark, data_dir), Observation()).schema
+
+
 def find_missing_time(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("timestamp").isNull())
 
@@ -57,12 +64,15 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_backfill(docs: DataFrame, root: str, source: str) -> sinks.Version:
     """Backfill ``docs`` into a new published version of the table at ``root``.
 
-    A run that finds a version already published from ``source`` returns it
-    without writing or counting again, so restarting after completion adds
+    A run that finds a version already published from ``source`` with the same
+    data files returns it without writing or counting again, so restarting after completion adds
     nothing and the counts are reported once. A stopped run leaves only an
     unpublished folder, and the next run writes a complete fresh version.
     """
     spark = docs.sparkSession
+    # An append adds files, so the table is then backfilled anew.
+    files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()[:16]
+    source = f"{source}#{files}"
     existing = sinks.published_versions(spark, root)
     for version in existing:
         if version.source == source:
@@ -84,7 +94,7 @@ def backfill_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_output_dir(spark, "backfill")
     source = tables.table_path(data_dir, tables.TWEET_DOCS)
     version = run_backfill(_docs(spark, data_dir), root, source)
-    return sinks.read_version(spark, version).select(*OUTPUT_COLUMNS)
+    return sinks.read_version(spark, version, _filled_schema(spark, data_dir)).select(*OUTPUT_COLUMNS)
 
 
 def backfill_tweets_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +105,7 @@ def backfill_tweets_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     again = run_backfill(_docs(spark, data_dir), root, source)
     if again != first:
         raise RuntimeError("a restart after completion published a second version")
-    return sinks.read_version(spark, first).select(*OUTPUT_COLUMNS)
+    return sinks.read_version(spark, first, _filled_schema(spark, data_dir)).select(*OUTPUT_COLUMNS)
 
 
 def backfill_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,15 +60,17 @@ def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat query table partitioned by UTC day and read it back."""
     path = new_output_dir(spark, "canonical_tweets")
-    layout.write_clustered(layout.canonical_posts(_docs(spark, data_dir)), path)
-    return spark.read.parquet(path).select("doc_id", "id", "text", "hashtags", "timestamp", "lon", "lat", "day")
+    posts = layout.canonical_posts(_docs(spark, data_dir))
+    layout.write_clustered(posts, path)
+    return spark.read.schema(posts.schema).parquet(path).select("doc_id", "id", "text", "hashtags", "timestamp", "lon", "lat", "day")
 
 
 def cluster_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored table by UTC day and place into a new folder."""
     path = new_output_dir(spark, "cluster_tweets")
-    layout.write_clustered(layout.with_flat_place_and_day(_docs(spark, data_dir)), path)
-    return spark.read.parquet(path).select("doc_id", "day", "lon", "lat")
+    posts = layout.with_flat_place_and_day(_docs(spark, data_dir))
+    layout.write_clustered(posts, path)
+    return spark.read.schema(posts.schema).parquet(path).select("doc_id", "day", "lon", "lat")
 
 
 TABLE_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_tweets FROM tweet_docs"

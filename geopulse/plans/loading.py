@@ -97,16 +97,20 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
     sinks.append_table(clustered(stored), table_path, partition_by=["day"])
 
 
-def ingest_capture_files(spark: SparkSession, capture_root: str, table_path: str, quarantine_path: str) -> None:
-    """Load every capture file under ``capture_root`` into the stored table at ``table_path``."""
-    ingest_lines(capture.read_capture_files(spark, capture_root), table_path, quarantine_path)
+def ingest_capture_files(spark: SparkSession, capture_root: str, table_path: str, quarantine_path: str,
+                         name_glob: str = "*.jsonl") -> None:
+    """Load the capture files under ``capture_root`` whose names match ``name_glob``
+    into the stored table at ``table_path``."""
+    ingest_lines(capture.read_capture_files(spark, capture_root, name_glob), table_path, quarantine_path)
 
 
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every capture line into a new stored table and read it back."""
     root = new_output_dir(spark, "ingest")
     ingest_lines(_lines(spark, data_dir), f"{root}/posts", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/posts").select(*INGEST_COLUMNS)
+    # An empty table has no file to take the schema from.
+    schema = ingest.load_lines(_lines(spark, data_dir)).schema
+    return spark.read.schema(schema).parquet(f"{root}/posts").select(*INGEST_COLUMNS)
 
 
 def append_posts(batch: DataFrame, table_path: str) -> None:

@@ -83,7 +83,15 @@ def is_json_object(line: Column) -> Column:
     """True when ``line`` holds exactly one JSON object and only white space around it."""
     in_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     as_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}")))) == 1
-    return F.coalesce(line.rlike(_OBJECT_START) & in_array & as_member, F.lit(False))
+    return F.coalesce(line.rlike(_OBJECT_START) & in_array & as_member & _strict(line), F.lit(False))
+
+
+def _strict(line: Column) -> Column:
+    """True unless a strict parser rejects ``line``; the other tests also accept
+    single quotes, and text in which no field can be decoded."""
+    corrupt = "_corrupt_record"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt, "allowSingleQuotes": "false"}
+    return F.from_json(line, f"{corrupt} string", options).getField(corrupt).isNull()
 
 
 def parse_lines(lines: DataFrame, objects_only: bool = False) -> DataFrame:
@@ -91,7 +99,7 @@ def parse_lines(lines: DataFrame, objects_only: bool = False) -> DataFrame:
 
     Output: the input columns, corrupt, id, text, created_at, timestamp_ms,
     timestamp_text, coordinates, geo, location, hashtags, id_str, user_id,
-    screen_name, lang, entities. With ``objects_only`` the lines that are not
+    screen_name, lang, source_json (the whole object as received), entities. With ``objects_only`` the lines that are not
     one JSON object are dropped first, so the check runs once per line and
     fields are decoded without repeating it.
     """
@@ -124,6 +132,7 @@ def parse_lines(lines: DataFrame, objects_only: bool = False) -> DataFrame:
         integer_value(p.getField("user_id")).alias("user_id"),
         p.getField("screen_name").alias("screen_name"),
         p.getField("lang").alias("lang"),
+        F.when(~F.col("corrupt"), F.col("line")).alias("source_json"),
         p.getField("entities").alias("entities"),
     )
 
@@ -149,7 +158,10 @@ def split_capture_text(files: DataFrame, root: str) -> DataFrame:
     trimmed = F.when(
         F.col("value").endswith("\n"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     ).otherwise(parts)
-    name = F.regexp_extract(F.col("path"), re.escape(prefix) + "/(.*)$", 1)
+    # Spark gives paths URL-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
+    name = F.regexp_extract(path, re.escape(prefix) + "/(.*)$", 1)
+    name = F.when(name != "", name).otherwise(F.raise_error(F.concat(F.lit(f"not under {prefix}: "), path)).cast("string"))
     base = files.select(name.alias("file_name"), F.col("mtime").alias("arrived_at"), trimmed.alias("lines"))
     return base.select(
         "file_name",

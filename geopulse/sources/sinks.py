@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 VERSION_LOG = "_versions"
 
@@ -50,7 +50,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a Parquet table without deduplication; new columns are allowed."""
+    """Append rows to a Parquet table without deduplication; new columns are allowed.
+
+    A table written by a stream lists its files in a log of its own, and
+    readers would not see rows appended here, so such a table is refused.
+    """
+    if path_exists(df.sparkSession, f"{path.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream; load into another table or through the stream")
     write_parquet(df, path, mode="append", partition_by=partition_by)
 
 
@@ -84,13 +90,8 @@ def published_versions(spark: SparkSession, root: str) -> list[Version]:
     """Published versions of a table, oldest first; empty when none."""
     if not path_exists(spark, _log_path(root)):
         return []
-    try:
-        log = spark.read.schema(
-            "version long, path string, source string, inspected long, updated long"
-        ).json(_log_path(root))
-        rows = log.orderBy("version").collect()
-    except AnalysisException:
-        return []
+    log = spark.read.schema("version long, path string, source string, inspected long, updated long")
+    rows = log.json(_log_path(root)).orderBy("version").collect()
     return [Version(r["version"], r["path"], r["source"], r["inspected"], r["updated"]) for r in rows]
 
 
@@ -137,6 +138,8 @@ def publish_version(
     return Version(number, path, source, inspected, updated)
 
 
-def read_version(spark: SparkSession, version: Version) -> DataFrame:
-    return spark.read.parquet(version.path)
+def read_version(spark: SparkSession, version: Version, schema: StructType | None = None) -> DataFrame:
+    """Rows of a version; ``schema`` is needed where it may be empty, as then no
+    file holds one."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(version.path)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.functions.text import EXACT, Search, normalize_value, resolve_mode
+from geopulse.functions.text import Search, normalize_value, resolve_mode
 
 TWEET_DOCS = "tweet_docs"
 TWEET_LINES = "tweet_lines"
@@ -107,9 +107,9 @@ def resolve_searches(words: DataFrame) -> list[dict]:
     the word goes through the same normalization function as post text.
     ``valid`` is whether ``java.util.regex.Pattern`` compiles the normalized
     word, and ``plain`` whether it is one run of letters and numbers; both are
-    asked of the JVM in one job over a literal table, with no Python tasks,
-    and only when some search is in regex or substring mode (exact matching
-    needs neither).
+    asked of the JVM in one job over a literal table, with no Python tasks.
+    Both are needed for every row, as a job may count it in another mode than
+    the saved one.
     """
     cols = ["word_id", "word", "match_type", "regex", "include_hashtags"]
     rows = [r.asDict() for r in collect_bounded(words.select(*cols).orderBy("word_id"))]
@@ -118,9 +118,6 @@ def resolve_searches(words: DataFrame) -> list[dict]:
     spark = words.sparkSession
     for r in rows:
         r["norm_word"] = normalize_value(r["word"]) if r["word"] is not None else ""
-        r["valid"], r["plain"] = True, None
-    if not any(resolve_mode(r["match_type"], r["regex"]) != EXACT for r in rows):
-        return rows
     literal = F.array(
         *[
             F.struct(F.lit(i).alias("i"), F.lit(r["norm_word"]).cast("string").alias("w"))

@@ -35,15 +35,22 @@ from geopulse.sources.sinks import WRITE_CONF, path_exists, session_conf
 from geopulse.sources.tables import Area
 
 CAPTURE_GLOB = "*.jsonl"
+# By default a file stream skips files a week older than the newest one it has
+# seen. Late files count too, so the limit is set beyond any delay.
+MAX_FILE_AGE = "36500d"
 
 
-def capture_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming frame of numbered capture lines from files under ``landing``."""
+def capture_line_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, name_glob: str = CAPTURE_GLOB
+) -> DataFrame:
+    """Streaming frame of numbered capture lines from files under ``landing``
+    whose names match ``name_glob``."""
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", CAPTURE_GLOB)
+        .option("pathGlobFilter", name_glob)
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -55,6 +62,12 @@ def capture_line_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return split_capture_text(files, landing)
 
 
+def _lines(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``source`` itself if it is a stream of (file_name, line_no, arrived_at,
+    line), else the lines of the capture files in that folder."""
+    return source if isinstance(source, DataFrame) else capture_line_stream(spark, source, max_files_per_trigger)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -64,7 +77,7 @@ def _run(query) -> None:
 
 def ingest_stream(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     table_path: str,
     quarantine_path: str,
     checkpoint_root: str,
@@ -73,10 +86,12 @@ def ingest_stream(
 ):
     """Load capture files into a day-partitioned table, quarantining bad lines.
 
+    ``landing`` is a folder of capture files or a stream of numbered lines.
+
     With ``until_caught_up`` the streams process every file present and stop
     (``availableNow``); otherwise they keep running and are returned.
     """
-    lines = capture_line_stream(spark, landing, max_files_per_trigger)
+    lines = _lines(spark, landing, max_files_per_trigger)
     posts = load_lines(lines)
     bad = parse_lines(lines).where(F.col("corrupt")).select("file_name", "line_no", "arrived_at", "line")
     queries = []
@@ -155,14 +170,14 @@ def latest_values(spark: SparkSession, changelog: str, keys: dict[str, str], val
 
 def region_count_stream(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     areas: list[Area],
     changelog: str,
     checkpoint: str,
     until_caught_up: bool = True,
 ):
     """Keep per-area post counts of loaded lines current in ``changelog``."""
-    posts = load_lines(capture_line_stream(spark, landing)).select("timestamp", "lon", "lat")
+    posts = load_lines(_lines(spark, landing)).select("timestamp", "lon", "lat")
     kept = area_pairs(prefilter(posts, areas), areas)
     counts = kept.groupBy("area_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_tweets")
@@ -181,7 +196,7 @@ def region_counts(spark: SparkSession, areas_df: DataFrame, changelog: str) -> D
 
 def word_frequency_by_day_stream(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     area: Area,
     search: Search,
     changelog: str,
@@ -189,7 +204,7 @@ def word_frequency_by_day_stream(
     until_caught_up: bool = True,
 ):
     """Keep one area's daily occurrence series of one search current in ``changelog``."""
-    loaded = load_lines(capture_line_stream(spark, landing))
+    loaded = load_lines(_lines(spark, landing))
     posts = loaded.select(
         "text", F.col("entities.hashtags.text").alias("hashtags"), "timestamp", "lon", "lat", "day"
     )
