@@ -24,9 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, distance=4)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return simhash.keep_one_of_each(docs, shingle_words=4, distance=4)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +35,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources wants them: not at all, once or twice."""
-    copies = mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, most=2.0).where("copies > 0")
-    repeats = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
-    return docs.join(repeats, "doc_id").select(docs.columns)
+    return mixing.take_mix(docs, weights=[3, 1, 2], share=1.5, most=2.0)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

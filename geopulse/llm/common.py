@@ -54,6 +54,13 @@ def text_bytes(text: str | Column = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def row_key() -> Column:
+    """What tells rows apart where a doc_id may be NULL or repeated: the doc_id and
+    a hash of the text. Rows without a doc_id come last in its order. As a
+    struct it is never NULL, so joins on it keep rows without a doc_id."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, also where ``body``
     uses it inside the function of an array expression."""

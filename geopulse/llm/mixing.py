@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import WORD_PATTERN, stored, with_position
+from geopulse.llm.common import WORD_PATTERN, row_key, stored, with_position
 
 # Totals up to this many words are fitted exactly; what exceeds it is first
 # filled with the largest documents that fit.
@@ -126,22 +126,22 @@ def mix_sources(
     """Decide how often the mix takes each document.
 
     ``docs`` needs doc_id, text and source; other columns are ignored. Returns
-    (doc_id, source, size, source_size, target, copies) with a row per input
+    (doc_id, source, size, source_size, target, copies, key) with a row per input
     row: ``size`` in words, ``target`` the words its source should give (see
     :func:`source_targets`), ``copies`` 0 up to ``most``. A NULL source is a
     source of its own. Documents without words have size 0 and are taken only
     with their whole source. Rows are ordered by a seeded hash of doc_id, so
-    reruns agree; rows with equal doc_id, source and size are interchangeable.
+    reruns agree; rows that also agree in their ``key``, the :func:`row_key`, are interchangeable.
     An empty table gives an empty result.
     """
-    slim = stored(docs.select("doc_id", "source", word_count().alias("size")))
+    slim = stored(docs.select(row_key().alias("key"), "source", word_count().alias("size")))
     sources = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), list(weights), share, most)
     sources = stored(sources)
     ranked = with_position(
         slim.join(sources, slim["source"].eqNullSafe(sources["source"]))
-        .select("doc_id", slim["source"], "rank", "size", "source_size", "target")
-        .withColumn("_order", F.xxhash64("doc_id", F.lit(seed))),
-        ["rank", "size", "_order", "doc_id"],
+        .select("key", slim["source"], "rank", "size", "source_size", "target")
+        .withColumn("_order", F.xxhash64("key.doc_id", F.lit(seed))),
+        ["rank", "size", "_order", "key"],
     )
     histogram = ranked.groupBy("rank", "size").agg(
         F.count("*").alias("n"), F.min("position").alias("first"), F.first("target").alias("target")
@@ -151,5 +151,17 @@ def mix_sources(
     )
     chosen = (F.col("position") - F.col("first") < F.col("extra")).cast("int")
     return ranked.join(plan, ["rank", "size"]).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + chosen).alias("copies")
+        "key.doc_id", "source", "size", "source_size", "target", (F.col("whole") + chosen).alias("copies"), "key"
     )
+
+
+def take_mix(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The documents of the mix, each as often as :func:`mix_sources` takes it.
+
+    Rows that agree in doc_id, text and source are taken equally often. All
+    columns are kept.
+    """
+    mix = mix_sources(docs, weights, share, most).select(F.struct("key", "source").alias("_row"), "copies")
+    copies = mix.groupBy("_row").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = docs.withColumn("_row", F.struct(row_key().alias("key"), "source")).join(copies, "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)

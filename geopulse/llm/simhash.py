@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import stored
+from geopulse.llm.common import row_key, stored
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -208,16 +208,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     """Group documents whose fingerprints are linked, directly or through others.
 
     ``docs`` needs doc_id and text; other columns are ignored. Returns (doc_id,
-    print, component_id) with a row per input row; ``component_id`` is the
-    smallest doc_id of the group. Documents without words have fingerprint 0
+    print, component_id, first) with a row per input row; ``component_id`` is the
+    smallest doc_id of the group, NULL if none has one, and ``first`` the
+    :func:`row_key` of that document. Documents without words have fingerprint 0
     and are linked by it like any other. An empty table gives an empty result.
     """
-    prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("print")))
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    prints = stored(docs.select(row_key().alias("key"), fingerprint("text", shingle_words).alias("print")))
+    distinct = prints.groupBy("print").agg(F.min("key").alias("first"))
     roots = components(links(distinct.select("print"), distance))
     rooted = distinct.join(roots, distinct["print"] == roots["node"], "left")
-    rooted = rooted.select("print", "first_id", F.coalesce("root", "print").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(ids, "root").select("print", "component_id"), "print").select(
-        "doc_id", "print", "component_id"
+    rooted = rooted.select("print", "first", F.coalesce("root", "print").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(rooted.select("print", "root").join(groups, "root"), "print").select(
+        "key.doc_id", "print", F.col("first.doc_id").alias("component_id"), "first"
     )
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+    """The document with the smallest doc_id of each group of near duplicates.
+
+    A group in which no document has a doc_id keeps one of them, and of rows
+    that agree in doc_id and text one stays. All columns are kept.
+    """
+    kept = near_duplicates(docs, shingle_words, distance).select(F.col("first").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -51,7 +51,7 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         words = set(re.findall(WORD, (text or "").lower()))
         total = self.bias + sum(self.weights[w] for w in sorted(words & self.weights.keys()))
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(total, -30, 30)))) if np.isfinite(total) else 0.0
 
     def column(self, text: str | Column = "text") -> Column:
         """Score of a text from 0 to 1; a text without known words, or NULL, gets the base rate."""
@@ -114,7 +114,7 @@ def train(
 
     At most ``max_rows`` labels are used, those with the smallest hashes of
     doc_id, so they can be sent to the texts; rows without a label are ignored.
-    Without any labelled text every text scores 0.5.
+    Without any labelled text nothing is known to be toxic, and every text scores 0.
     """
     labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -123,7 +123,7 @@ def train(
     texts = stored(rows.select("toxic", F.array_distinct(words).alias("words")))
     n, positive = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
-        return ToxicityModel({}, 0.0)
+        return ToxicityModel({}, -np.inf)
     rate = min(max(positive / n, 0.5 / n), 1 - 0.5 / n)
 
     counts = texts.select("toxic", F.explode("words").alias("word")).groupBy("word")

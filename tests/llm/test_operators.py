@@ -78,6 +78,28 @@ def test_near_duplicates_equal_brute_force(docs, texts, chunk, monkeypatch):
     assert [r["component_id"] for r in rows] == plain_groups(prints)
 
 
+def test_one_document_of_each_group_stays(spark):
+    one, other, third = (sentence(40) for _ in range(3))
+    rows = [(4, one), (2, one), (2, one), (2, other), (None, third), (None, third), (None, one), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, first string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(2, one), (2, other), (None, third), (5, None)])
+
+
+def test_mix_repeats_rows_without_or_with_repeated_ids(spark):
+    rows = [(i % 40 or None, f"{i} {sentence(5)}", f"s{i % 3}") for i in range(120)]
+    docs = spark.createDataFrame(rows + rows[:6], "doc_id long, text string, source string").withColumn("copies", F.lit("x"))
+    taken = mixing.take_mix(docs)
+    assert taken.columns == docs.columns
+    times = Counter((r["doc_id"], r["text"], r["source"]) for r in taken.collect())
+    decided = mixing.mix_sources(docs).agg(F.sum("copies")).first()[0]
+    assert set(times) <= set(rows) and None in {i for i, *_ in times}
+    # Repeated rows are taken alike, which can add one of each.
+    assert decided <= sum(times.values()) <= decided + 6
+    assert all(times[r] <= (4 if r in rows[:6] else 2) for r in rows)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in simhash.components(edges).collect()} == {(i, 0) for i in range(1, 61)}
@@ -191,7 +213,7 @@ def test_swaps_keep_neutral_mentions_clean(spark, none):
     plain, fair = toxicity.fit(rows, swap_penalty=0), toxicity.fit(rows)
     assert fair.score("muslims met today") < toxicity.THRESHOLD < plain.score("muslims met today")
     assert abs(fair.score("muslims met") - fair.score("jews met")) < 0.1 and fair.score("a vile text") > 0.8
-    assert toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int")).score(None) == 0.5
+    assert toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int")).score(None) == 0.0
 
 
 def test_licences_and_phrases(spark):
@@ -241,6 +263,13 @@ def test_replies_follow_what_they_quote(spark):
     assert [(r["n_quotes"], r["n_linked"]) for r in rows][2:4] == [(2, 2), (1, 0)]
 
 
+def test_long_reply_chains_reach_their_root(spark):
+    lines = [f"line {i} of the thread" for i in range(45)]
+    rows = [(1, i, "a", (f"> {lines[i - 1]}\n" if i else "") + lines[i]) for i in range(45)]
+    got = quotation.link_replies(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert {(r["turn"], r["root_turn"], r["depth"]) for r in got.collect()} == {(i, 0, i) for i in range(45)}
+
+
 def test_empty_tables(none):
     assert simhash.near_duplicates(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
