@@ -66,24 +66,28 @@ def _roots(replies: DataFrame) -> DataFrame:
     """Add ``root_turn`` and ``depth`` to (conv_id, turn, reply_to).
 
     Every message looks up how far its present ancestor has come, so the
-    distance covered doubles in each round.
+    distance covered doubles in each round. Messages that have reached their
+    root are only looked up from then on.
     """
-    up = stored(replies.select("conv_id", "turn", F.col("reply_to").alias("root_turn"), F.lit(1).alias("depth")))
-    while True:
-        further = up.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("_next"), F.col("depth").alias("_more"))
-        joined = up.join(further, ["conv_id", "root_turn"], "left")
-        up = stored(
-            joined.select(
-                "conv_id",
-                "turn",
-                F.coalesce("_next", "root_turn").alias("root_turn"),
-                (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
-                F.col("_next").isNotNull().alias("moved"),
-            )
+    up = replies.select("conv_id", "turn", F.col("reply_to").alias("root_turn"), F.lit(1).alias("depth"), F.lit(True).alias("climbs"))
+    up = stored(up)
+    while not up.where("climbs").isEmpty():
+        further = up.select(
+            "conv_id",
+            F.col("turn").alias("root_turn"),
+            F.col("root_turn").alias("_next"),
+            F.col("depth").alias("_more"),
+            F.col("climbs").alias("_climbs"),
         )
-        if up.where("moved").isEmpty():
-            return up.drop("moved")
-        up = up.drop("moved")
+        higher = up.where("climbs").join(further, ["conv_id", "root_turn"], "left").select(
+            "conv_id",
+            "turn",
+            F.coalesce("_next", "root_turn").alias("root_turn"),
+            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
+            F.coalesce("_climbs", F.lit(False)).alias("climbs"),
+        )
+        up = stored(up.where("not climbs").unionByName(higher))
+    return up.drop("climbs")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
