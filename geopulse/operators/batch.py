@@ -1,16 +1,10 @@
 """Counts for every saved area (and every saved search) in one pass over the posts.
 
-Membership is a join of posts with a table of area parameters (bounding box,
-millisecond bounds, centre, radius) whose condition is the exact circle and
-interval test; it yields one row per (post, area keeping it).
-
-* Up to ``MAX_BROADCAST_AREAS`` areas, the parameter table (about 100 bytes a
-  row) is broadcast and joined without shuffling the posts: each post is
-  tested against every area by generated code, and only per-area partial
-  aggregates are exchanged.
-* Beyond it, areas are expanded to the grid cells their boxes cover and joined
-  to posts on the cell, so the work per post no longer grows with the number
-  of areas; the exact test runs on the joined pairs.
+Membership is an equi-join of posts and areas on grid cells, followed by the
+exact circle and interval test. Every area uses cells about as large as its
+bounding box, so it touches only a few of them whatever its size, and a post
+looks itself up once for each cell size in use. Work per post thus grows with
+the areas near it, not with all areas.
 
 Word counts for all searches are computed per post before the join, once per
 post however many areas contain it, as one column per search; the join then
@@ -32,14 +26,10 @@ from geopulse.operators.matching import occurrences_column, with_normalized, wit
 from geopulse.operators.posts import spread
 from geopulse.sources.tables import Area
 
-# Most areas whose parameter table is broadcast; beyond it the grid join is used.
-MAX_BROADCAST_AREAS = 10_000
 # Most areas whose boxes are also applied as one prefilter before the join.
 MAX_PREFILTER_AREAS = 64
-# Grid cell size, in degrees, of the join path.
-CELL_DEG = 1.0
-# Most area-cell rows broadcast to every task on the grid path.
-MAX_BROADCAST_CELLS = 2_000_000
+# Sizes of grid cells in degrees; one cell of the last size holds the whole sphere.
+CELL_SIZES = (0.1, 2.0, 40.0, 800.0)
 # Most rows of a driver-side table built as one JVM literal.
 MAX_LITERAL_ROWS = 1000
 # Most (area, search) result rows broadcast when filling in zero counts.
@@ -129,54 +119,36 @@ def prefilter(posts: DataFrame, areas: list[Area]) -> DataFrame:
     return posts.where(pred)
 
 
-_N_LAT_CELLS = int(180 / CELL_DEG)
-_N_LON_CELLS = int(360 / CELL_DEG)
+def _cell(value: Column, size: Column) -> Column:
+    return F.floor((value + F.lit(180.0)) / size).cast("int")
 
 
-def _cell_index(value: float, offset: float, count: int) -> int:
-    return max(0, min(count - 1, math.floor((value + offset) / CELL_DEG)))
-
-
-def _cell_count(params_rows: list[tuple]) -> int:
-    """Number of (area, cell) rows the cell table will hold, computed without building it."""
-    total = 0
-    for r in params_rows:
-        _, _, _, lat_min, lat_max, lo1, hi1, lo2, hi2, *_ = r
-        lat_cells = _cell_index(lat_max, 90.0, _N_LAT_CELLS) - _cell_index(lat_min, 90.0, _N_LAT_CELLS) + 1
-        lon_cells = 0
-        for lo, hi in ((lo1, hi1), (lo2, hi2)):
-            if lo <= hi:
-                lon_cells += _cell_index(hi, 180.0, _N_LON_CELLS) - _cell_index(lo, 180.0, _N_LON_CELLS) + 1
-        total += lat_cells * lon_cells
-    return total
-
-
-def _cell_of(value: Column, offset: float, count: int) -> Column:
-    floor = F.floor((value + F.lit(offset)) / F.lit(CELL_DEG))
-    return F.greatest(F.lit(0), F.least(floor, F.lit(count - 1))).cast("int")
+def _cell_size() -> Column:
+    """The smallest cell size that is at least the longer side of an area's box."""
+    width = F.greatest(
+        F.col("lat_max") - F.col("lat_min"), F.col("lon1_hi") - F.col("lon1_lo"), F.col("lon2_hi") - F.col("lon2_lo")
+    )
+    size = F.lit(CELL_SIZES[-1])
+    for smaller in reversed(CELL_SIZES[:-1]):
+        size = F.when(width <= smaller, F.lit(smaller)).otherwise(size)
+    return size
 
 
 def area_cells(params: DataFrame) -> DataFrame:
-    """The parameter table expanded to one row per grid cell each area's box touches.
+    """The parameter table with a row for each grid cell an area's box touches.
 
-    The expansion runs on the executors (``sequence`` and ``explode``), so the
-    driver never materializes the cells. The two longitude ranges of an area
-    split at the antimeridian are disjoint, so no cell repeats.
+    A box touches at most two cells each way. The two longitude ranges of an
+    area split at the antimeridian can share a cell, which is kept once.
     """
-    ranges = F.filter(
-        F.array(
-            F.struct(F.col("lon1_lo").alias("lo"), F.col("lon1_hi").alias("hi")),
-            F.struct(F.col("lon2_lo").alias("lo"), F.col("lon2_hi").alias("hi")),
-        ),
-        lambda r: r["lo"] <= r["hi"],
-    )
-    lat_cells = F.sequence(_cell_of(F.col("lat_min"), 90.0, _N_LAT_CELLS), _cell_of(F.col("lat_max"), 90.0, _N_LAT_CELLS))
-    with_lat = params.select("*", F.explode(lat_cells).alias("cell_lat"))
-    with_range = with_lat.select("*", F.explode(ranges).alias("_range"))
-    lon_cells = F.sequence(
-        _cell_of(F.col("_range.lo"), 180.0, _N_LON_CELLS), _cell_of(F.col("_range.hi"), 180.0, _N_LON_CELLS)
-    )
-    return with_range.select(*params.columns, "cell_lat", F.explode(lon_cells).alias("cell_lon"))
+    size = F.col("cell_size")
+
+    def touched(low: str, high: str) -> Column:
+        cells = F.sequence(_cell(F.col(low), size), _cell(F.col(high), size))
+        return F.when(F.col(low) <= F.col(high), cells).otherwise(F.array().cast("array<int>"))
+
+    lon_cells = F.array_union(touched("lon1_lo", "lon1_hi"), touched("lon2_lo", "lon2_hi"))
+    sized = params.withColumn("cell_size", _cell_size())
+    return sized.withColumn("cell_lat", F.explode(touched("lat_min", "lat_max"))).withColumn("cell_lon", F.explode(lon_cells))
 
 
 def area_pairs(posts: DataFrame, areas: list[Area]) -> DataFrame:
@@ -185,29 +157,18 @@ def area_pairs(posts: DataFrame, areas: list[Area]) -> DataFrame:
     ``posts`` needs ``timestamp``, ``lon`` and ``lat``; apply :func:`prefilter`
     first to cut rows no area keeps.
     """
-    spark = posts.sparkSession
-    params = area_parameters(spark, areas)
-    q = posts.withColumn("_ms", F.unix_millis(F.col("timestamp"))).alias("_q")
-    cols = [F.col(f"_q.{c}") for c in posts.columns]
-    lon, lat, ms = F.col("_q.lon"), F.col("_q.lat"), F.col("_q._ms")
-    if len(areas) <= MAX_BROADCAST_AREAS:
-        p = {c: F.col(f"_p.{c}") for c in params.columns}
-        joined = q.join(F.broadcast(params.alias("_p")), _keeps(p, lon, lat, ms), "inner")
-        return joined.select(*cols, F.col("_p.area_id").alias("area_id"))
-    cells = area_cells(params)
-    if _cell_count(area_parameter_rows(areas)) <= MAX_BROADCAST_CELLS:
-        cells = F.broadcast(cells)
-    keyed = q.withColumns(
-        {
-            "_cell_lat": _cell_of(F.col("_q.lat"), 90.0, _N_LAT_CELLS),
-            "_cell_lon": _cell_of(F.col("_q.lon"), 180.0, _N_LON_CELLS),
-        }
-    ).alias("_q")
-    c = cells.alias("_p")
-    on = (F.col("_q._cell_lat") == F.col("_p.cell_lat")) & (F.col("_q._cell_lon") == F.col("_p.cell_lon"))
+    params = area_parameters(posts.sparkSession, areas)
+    cells = area_cells(params).alias("_p")
+    sizes = F.explode(F.array(*map(F.lit, CELL_SIZES))).alias("_size")
+    keyed = posts.select("*", F.unix_millis(F.col("timestamp")).alias("_ms"), sizes).alias("_q")
+    on = (
+        (F.col("_q._size") == F.col("_p.cell_size"))
+        & (_cell(F.col("_q.lat"), F.col("_q._size")) == F.col("_p.cell_lat"))
+        & (_cell(F.col("_q.lon"), F.col("_q._size")) == F.col("_p.cell_lon"))
+    )
     p = {name: F.col(f"_p.{name}") for name in params.columns}
-    joined = keyed.join(c, on & _keeps(p, lon, lat, ms), "inner")
-    return joined.select(*cols, F.col("_p.area_id").alias("area_id"))
+    joined = keyed.join(cells, on & _keeps(p, F.col("_q.lon"), F.col("_q.lat"), F.col("_q._ms")))
+    return joined.select(*[F.col(f"_q.{c}") for c in posts.columns], F.col("_p.area_id").alias("area_id"))
 
 
 def _day(posts: DataFrame) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geopulse.operators import batch, frequency
 from geopulse.operators.posts import post_view
 from geopulse.sources import tables
+from geopulse.sources.sinks import session_conf
 
 
 @pytest.fixture(scope="module")
@@ -25,14 +26,6 @@ def test_region_count_batch(inputs):
         assert got[a.area_id] == frequency.region_count(posts, a).first()["n_tweets"], a
 
 
-def test_grid_join_path_matches_literal_path(inputs, monkeypatch):
-    posts, areas_df, areas, _ = inputs
-    literal = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
-    monkeypatch.setattr(batch, "MAX_BROADCAST_AREAS", 0)
-    joined = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
-    assert joined == literal
-
-
 def test_word_frequency_batch_and_daily(inputs):
     posts, areas_df, areas, searches = inputs
     picked_areas = [a for a in areas if a.area_id in (1, 2, 5, 11, 14)]
@@ -60,19 +53,33 @@ def test_search_chunks_give_the_same_totals(inputs, monkeypatch):
     assert chunked == one_pass
 
 
-def test_grid_join_without_broadcast(inputs, monkeypatch):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_areas_are_joined_on_cells(spark, inputs, threshold):
     posts, areas_df, areas, _ = inputs
-    literal = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
-    monkeypatch.setattr(batch, "MAX_BROADCAST_AREAS", 0)
-    monkeypatch.setattr(batch, "MAX_BROADCAST_CELLS", 0)
-    joined = batch.region_count_batch(posts, areas_df, areas)
-    assert "BroadcastNestedLoopJoin" not in joined._jdf.queryExecution().executedPlan().toString()
-    assert {r["area_id"]: r["n_tweets"] for r in joined.collect()} == literal
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = batch.region_count_batch(posts, areas_df, areas)
+        assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()
+        got = {r["area_id"]: r["n_tweets"] for r in joined.collect()}
+    assert got == {a.area_id: frequency.region_count(posts, a).first()["n_tweets"] for a in areas}
 
 
-def test_cell_count_matches_cell_table(spark, inputs):
+def test_an_area_touches_few_cells_each_once(spark, inputs):
     _, _, areas, _ = inputs
-    rows = batch.area_parameter_rows(areas)
     cells = batch.area_cells(batch.area_parameters(spark, areas))
-    assert cells.count() == batch._cell_count(rows)
-    assert cells.select("area_id", "cell_lat", "cell_lon").distinct().count() == cells.count()
+    keys = cells.select("area_id", "cell_lat", "cell_lon")
+    assert keys.distinct().count() == keys.count()
+    assert keys.groupBy("area_id").count().agg(F.max("count")).first()[0] <= 8
+
+
+def test_more_than_ten_thousand_areas(spark, inputs):
+    posts, _, _, _ = inputs
+    # Made-up circles on a grid that covers the hot region many times over.
+    areas = [
+        tables.Area(i, -106.0 + (i % 110) * 0.02, 39.0 + (i // 110) * 0.02, 1500.0 * (1 + i % 3), 0, 2**63 - 1)
+        for i in range(11_000)
+    ]
+    areas_df = spark.range(len(areas)).select(F.col("id").alias("area_id"))
+    got = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
+    assert len(got) == len(areas) and sum(got.values()) > 0
+    busiest = sorted(areas, key=lambda a: -got[a.area_id])[:3]
+    assert all(got[a.area_id] == frequency.region_count(posts, a).first()["n_tweets"] for a in [*busiest, areas[0]])
