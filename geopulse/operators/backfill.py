@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import make_point, point_lat, point_lon
 from geopulse.functions.time import from_epoch_millis, integer_value, parse_created_at, utc_day
+from geopulse.operators.layout import clustered
 
 
 def time_from_millis() -> Column:
@@ -109,15 +110,17 @@ def observed_backfill(docs: DataFrame, observation) -> DataFrame:
     while the output is written, so the counts cost no extra pass.
 
     The counts are taken on the filled columns and two flags of what was
-    missing, so every source field is parsed once per row.
+    missing, so every source field is parsed once per row. Rows are laid out by
+    day and place first: each day gets few files, and a task that runs again
+    after a lost executor is counted once.
     """
     flagged = docs.withColumns(
         {"_no_ts": F.col("timestamp").isNull(), "_no_loc": F.col("location").isNull()}
     ).withColumns({"timestamp": filled_timestamp(), "location": filled_location()})
     gained = (F.col("_no_ts") & F.col("timestamp").isNotNull()) | (F.col("_no_loc") & F.col("location").isNotNull())
-    observed = flagged.observe(
+    observed = clustered(with_place_and_day(flagged, docs.columns)).observe(
         observation,
         F.count_if(F.col("_no_ts") | F.col("_no_loc")).cast("bigint").alias("inspected"),
         F.count_if(gained).cast("bigint").alias("updated"),
     )
-    return with_place_and_day(observed.drop("_no_ts", "_no_loc"), docs.columns)
+    return observed.drop("_no_ts", "_no_loc")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import backfill as bf
 from geopulse.plans.backfill import run_backfill
-from geopulse.sources import sinks
+from geopulse.sources import sinks, tables
 
 DOC_SCHEMA = (
     "doc_id string, timestamp_ms string, created_at string, timestamp timestamp, "
@@ -91,3 +91,11 @@ def test_publish_only_when_complete(spark, docs, tmp_path):
     assert back.count() == len(DOCS)
     assert sorted(r["doc_id"] for r in back.collect()) == sorted(d[0] for d in DOCS)
     assert back.where(F.col("doc_id") == "1").first()["timestamp"] == T + dt.timedelta(milliseconds=987)
+
+
+def test_each_day_gets_few_files(spark, sf001, tmp_path):
+    docs = tables.tweet_docs(spark, sf001).repartition(8)
+    version = run_backfill(docs, str(tmp_path / "table"), "many-tasks")
+    back = spark.read.parquet(version.path)
+    files = back.select("day", F.input_file_name().alias("file")).distinct().groupBy("day").count()
+    assert back.count() == docs.count() and files.agg(F.max("count")).first()[0] == 1
