@@ -89,6 +89,39 @@ def changes(docs: DataFrame) -> DataFrame:
     return flags.where(F.col("set_timestamp") | F.col("set_location"))
 
 
+def apply_changes(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``docs`` after the updates that :func:`changes` lists, matched by doc_id,
+    with lon, lat and day derived from the result. All other values stay."""
+    updates = listed.select(
+        "doc_id",
+        "set_timestamp",
+        "set_location",
+        F.col("timestamp").alias("_timestamp"),
+        F.col("location").alias("_location"),
+    )
+    joined = docs.join(updates, "doc_id", "left")
+    updated = joined.withColumns(
+        {
+            "timestamp": F.when(F.col("set_timestamp"), F.col("_timestamp")).otherwise(F.col("timestamp")),
+            "location": F.when(F.col("set_location"), F.col("_location")).otherwise(F.col("location")),
+        }
+    )
+    return with_place_and_day(updated.select(*docs.columns), docs.columns)
+
+
+def with_matches(table: DataFrame, other: DataFrame) -> DataFrame:
+    """``table`` with ``matches``: whether ``other`` has an equal row of the same doc_id.
+
+    A doc_id that only ``other`` has gives a row too, with no match.
+    """
+    row = F.struct(*table.columns)
+    left = table.select("doc_id", row.alias("_row"))
+    right = other.select("doc_id", row.alias("_other"))
+    matches = F.col("_row").eqNullSafe(F.col("_other"))
+    values = [F.col("_row").getField(c).alias(c) for c in table.columns if c != "doc_id"]
+    return left.join(right, "doc_id", "full").select("doc_id", *values, matches.alias("matches"))
+
+
 def report_columns(docs: DataFrame) -> list[Column]:
     """Aggregates ``inspected`` (incomplete rows) and ``updated`` (rows gaining a field)."""
     gained = (F.col("timestamp").isNull() & filled_timestamp().isNotNull()) | (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions import geo
 from geopulse.functions.text import EXACT, Search, count_equal
-from geopulse.functions.time import utc_day
+from geopulse.functions.time import SECONDS_PER_DAY, utc_day
 from geopulse.operators.filters import clamp_millis, interval_predicate
 from geopulse.operators.matching import occurrences_column, with_normalized, with_tokens
 from geopulse.operators.posts import spread
@@ -264,3 +264,32 @@ def word_frequency_by_day_batch(posts: DataFrame, areas: list[Area], searches: l
         return posts.sparkSession.createDataFrame([], "area_id bigint, word_id bigint, day string, occurrences bigint")
     sums = _occurrence_sums(posts, areas, searches, by_day=True)
     return sums.select("area_id", "word_id", "day", "occurrences")
+
+
+def word_frequency_every_day_batch(
+    posts: DataFrame, areas_df: DataFrame, areas: list[Area], searches: list[Search]
+) -> DataFrame:
+    """The daily series of every pair without gaps: days on which nothing counts are 0.
+
+    An area's days are those of its interval, ends included, between the first
+    and the last day of all posts, as intervals may be open-ended.
+    """
+    counted = word_frequency_by_day_batch(posts, areas, searches)
+    first, last = posts.agg(
+        *[F.unix_date(utc_day(end("timestamp"))).cast("bigint") for end in (F.min, F.max)]
+    ).first()
+    if first is None or not searches:
+        return counted.where(F.lit(False))
+    start = F.greatest("start_s", F.lit(first * SECONDS_PER_DAY))
+    end = F.least("end_s", F.lit((last + 1) * SECONDS_PER_DAY - 1))
+    days = F.sequence(*[F.floor(s / SECONDS_PER_DAY).cast("int") for s in (start, end)])
+    inside = (F.col("start_s") <= F.col("end_s")) & (start <= end)
+    word_ids = F.array(*[F.lit(s.word_id).cast("bigint") for s in searches])
+    grid = (
+        areas_df.select(F.col("area_id").cast("bigint").alias("area_id"), F.explode(F.when(inside, days)).alias("day"))
+        .withColumn("day", F.date_from_unix_date("day").cast("string"))
+        .withColumn("word_id", F.explode(word_ids))
+    )
+    return grid.join(counted, ["area_id", "word_id", "day"], "left").select(
+        "area_id", "word_id", "day", F.coalesce("occurrences", F.lit(0).cast("bigint")).alias("occurrences")
+    )

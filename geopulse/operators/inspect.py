@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.geo import point_lat, point_lon
 from geopulse.functions.time import utc_day
 from geopulse.operators.posts import sorted_small
+from geopulse.sources.sinks import session_conf
 
 
 def table_count(docs: DataFrame) -> DataFrame:
@@ -94,3 +95,17 @@ def find_incomplete(docs: DataFrame) -> DataFrame:
     return docs.where(no_ts | no_loc).select(
         "doc_id", no_ts.alias("missing_timestamp"), no_loc.alias("missing_location")
     )
+
+
+def collect_with_rows_read(result: DataFrame) -> tuple[list, int]:
+    """Collect a small result; also how many rows its scans fetched from files.
+
+    The figure is Spark's own count of each scan's output, so rows in skipped
+    partitions and row groups are not in it. The plan is run without adaptive
+    stages, which would hide the scans.
+    """
+    with session_conf(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = result.collect()
+        leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(i).metrics().get("numOutputRows") for i in range(leaves.size())]
+    return rows, sum(m.get().value() for m in metrics if m.isDefined())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geopulse.operators import backfill as bf
+from geopulse.operators.layout import clustered
 from geopulse.session import new_output_dir
 from geopulse.sources import sinks, tables
 
@@ -121,6 +122,18 @@ def backfill_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bf.changes(_docs(spark, data_dir))
 
 
+def backfill_changes_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the listed updates to a copy of the table and compare it with the direct backfill."""
+    docs = _docs(spark, data_dir)
+    root = new_output_dir(spark, "backfill")
+    source = tables.table_path(data_dir, tables.TWEET_DOCS)
+    direct = run_backfill(docs, f"{root}/direct", source)
+    applied = bf.apply_changes(docs, bf.changes(docs))
+    copy = sinks.publish_version(clustered(applied), f"{root}/copy", source, partition_by=["day"])
+    both = [sinks.read_version(spark, version, applied.schema) for version in (copy, direct)]
+    return bf.with_matches(*both).select(*OUTPUT_COLUMNS, "matches")
+
+
 BACKFILL_REPORT_SQL = """
 WITH d AS (
   SELECT *,

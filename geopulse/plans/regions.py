@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopulse.operators import batch, filters, frequency
+from geopulse.operators import batch, filters, frequency, inspect, layout
 from geopulse.operators.posts import post_view
+from geopulse.session import new_output_dir
 from geopulse.sources import tables
 
 
@@ -127,6 +128,22 @@ SELECT doc_id, distance_m FROM k WHERE distance_m <= radius_m
 """
 
 
+def region_count_clustered(spark: SparkSession, data_dir: str, area_id: int = 1) -> DataFrame:
+    """Posts inside one saved area, counted from the stored table and from a copy laid
+    out by day and place, with the rows that each count fetched from files."""
+    docs = tables.tweet_docs(spark, data_dir)
+    area = tables.load_area(tables.watch_areas(spark, data_dir), area_id)
+    path = new_output_dir(spark, "clustered")
+    placed = layout.with_flat_place_and_day(docs)
+    layout.write_clustered(placed, path)
+    results = []
+    for name, posts in (("stored", docs), ("clustered", spark.read.schema(placed.schema).parquet(path))):
+        counted, fetched = inspect.collect_with_rows_read(
+            frequency.region_count(post_view(posts, with_tags=False), area)
+        )
+        results.append((name, counted[0]["n_tweets"], fetched))
+    return batch.literal_table(spark, results, "layout string, n_tweets bigint, rows_read bigint")
+
 
 def region_count_batch(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Stored posts inside every saved area, each with its own circle and interval."""

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from geopulse.functions.text import REGEX, SUBSTRING, Search
-from geopulse.operators import batch, frequency, matching
+from geopulse.operators import batch, frequency, matching, vocabulary
 from geopulse.operators.posts import post_view
 from geopulse.sources import tables
 
@@ -190,3 +190,19 @@ def word_frequency_by_day_batch(
     searches = tables.load_searches(tables.watch_words(spark, data_dir))
     posts = _posts(spark, data_dir, with_tags=any(s.include_hashtags for s in searches), table=table)
     return batch.word_frequency_by_day_batch(posts, areas, searches)
+
+
+def word_frequency_by_day_batch_zero_days(
+    spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS
+) -> DataFrame:
+    """Daily occurrences for every pair, with a 0 for days without posts, for charts."""
+    areas_df = tables.watch_areas(spark, data_dir)
+    searches = tables.load_searches(tables.watch_words(spark, data_dir))
+    posts = _posts(spark, data_dir, with_tags=any(s.include_hashtags for s in searches), table=table)
+    return batch.word_frequency_every_day_batch(posts, areas_df, tables.load_areas(areas_df), searches)
+
+
+def area_vocabulary(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
+    """Every word used inside each saved area, with its occurrences and posts."""
+    areas = tables.load_areas(tables.watch_areas(spark, data_dir))
+    return vocabulary.area_vocabulary(_posts(spark, data_dir, table=table), areas)

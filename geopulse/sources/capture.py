@@ -20,11 +20,12 @@ from __future__ import annotations
 import re
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopulse.functions.time import integer_value
+from geopulse.session import new_output_dir
 
 POINT_TYPE = T.StructType(
     [T.StructField("type", T.StringType()), T.StructField("coordinates", T.ArrayType(T.DoubleType()))]
@@ -147,22 +148,26 @@ def _path_only(root: str) -> str:
     return (parsed.path if parsed.scheme else root).rstrip("/")
 
 
+def _name_under(root: str, path: Column) -> Column:
+    """The file's path relative to ``root``."""
+    prefix = _path_only(root)
+    # Spark gives paths URL-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    name = F.regexp_extract(path, re.escape(prefix) + "/(.*)$", 1)
+    return F.when(name != "", name).otherwise(F.raise_error(F.concat(F.lit(f"not under {prefix}: "), path)).cast("string"))
+
+
 def split_capture_text(files: DataFrame, root: str) -> DataFrame:
     """Split whole-file rows (path, modification time, value) into numbered lines.
 
     A final line ending is a terminator, not an extra empty line; ``\\r\\n``
     endings are accepted. ``file_name`` is the path relative to ``root``.
     """
-    prefix = _path_only(root)
     parts = F.split(F.col("value"), r"\r?\n", -1)
     trimmed = F.when(
         F.col("value").endswith("\n"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     ).otherwise(parts)
-    # Spark gives paths URL-encoded; a plus sign stands for itself there.
-    path = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
-    name = F.regexp_extract(path, re.escape(prefix) + "/(.*)$", 1)
-    name = F.when(name != "", name).otherwise(F.raise_error(F.concat(F.lit(f"not under {prefix}: "), path)).cast("string"))
-    base = files.select(name.alias("file_name"), F.col("mtime").alias("arrived_at"), trimmed.alias("lines"))
+    base = files.select(_name_under(root, F.col("path")).alias("file_name"), F.col("mtime").alias("arrived_at"), trimmed.alias("lines"))
     return base.select(
         "file_name",
         "arrived_at",
@@ -173,20 +178,29 @@ def split_capture_text(files: DataFrame, root: str) -> DataFrame:
 def read_capture_files(spark: SparkSession, root: str, name_glob: str = "*.jsonl") -> DataFrame:
     """Capture files under ``root`` (any depth, names matching ``name_glob``) as numbered lines.
 
-    Each file is read whole and split into lines, so line numbers are exact.
-    Capture files are cut by arrival time and stay far below the 2 GB limit of
-    one value; ``arrived_at`` is the file's modification time.
+    A file of any size is read in parts at once. The lines are first written to
+    the shared work folder with the part they come from and their order in it;
+    the sizes of the parts then give exact line numbers, however the files were
+    divided. ``arrived_at`` is the file's modification time.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
+    read = (
+        spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", name_glob)
-        .load(root)
+        .text(root)
         .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("mtime"),
+            _name_under(root, F.col("_metadata.file_path")).alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("row"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
-    return split_capture_text(files, root)
+    path = new_output_dir(spark, "capture-lines")
+    read.write.parquet(path)
+    lines = spark.read.schema(read.schema).parquet(path)
+    parts = lines.groupBy("file_name", "part").agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("file_name").orderBy("part")
+    parts = parts.select("file_name", "part", "first_row", (F.sum("n").over(in_order) - F.col("n")).alias("before"))
+    number = F.col("before") + F.col("row") - F.col("first_row") + 1
+    return lines.join(parts, ["file_name", "part"]).select("file_name", number.alias("line_no"), "arrived_at", "line")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from geopulse.plans import backfill, inspection, loading, regions
+from geopulse.plans import backfill, cleaning, inspection, loading, regions
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     (backfill.backfill_location_coordinates, backfill.BACKFILL_LOCATION_COORDINATES_SQL),
     (backfill.backfill_location_geo, backfill.BACKFILL_LOCATION_GEO_SQL),
     (loading.quarantine_malformed_lines, loading.QUARANTINE_MALFORMED_LINES_SQL),
+    (cleaning.merge_repeated_tweets, cleaning.MERGE_REPEATED_TWEETS_SQL),
 ]
 
 
