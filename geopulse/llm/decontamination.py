@@ -27,6 +27,7 @@ LEAST_SHARED = 4
 # Passages are compared with the documents in blocks of this many characters.
 BLOCK_CHARS = 1 << 20
 FILTER_BITS = 22
+NO_CHAR = np.uint32(0xFFFFFFFF)
 LEAK_TYPE = "array<struct<item_id:bigint,distance:int,start:int,end:int>>"
 
 
@@ -52,12 +53,14 @@ def _qgrams(codes: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def align(passage: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
+def align(passage: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, int]:
     """Fewest edits that make ``passage`` a part of ``text``, and that part's
-    start and end. Only diagonals at which the whole passage can lie in the
-    text are followed."""
-    width = max(len(text) - len(passage), 0) + 1
-    padded = np.concatenate([text, np.zeros(len(passage) + width - len(text), dtype=text.dtype)])
+    start and end. The result is exact if it is at most ``budget``."""
+    # A passage that lost characters can begin or end beyond the text, where
+    # nothing matches, so that every start and end within the budget is tried.
+    after = max(budget, len(passage) - len(text) - budget)
+    padded = np.concatenate([np.full(budget, NO_CHAR), text, np.full(after, NO_CHAR)])
+    width = len(padded) - len(passage) + 1
     edit = 1 << 32  # the lower half of a cell holds where the part starts
     steps = np.arange(width, dtype=np.int64) * edit
     cells = np.arange(width, dtype=np.int64)
@@ -66,7 +69,8 @@ def align(passage: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
         cells = np.minimum(cells + edit * (padded[i : i + width] != char), left_out)
         cells = np.minimum.accumulate(cells - steps) + steps
     best = int(np.argmin(cells))
-    return int(cells[best] // edit), int(cells[best] % edit), min(best + len(passage), len(text))
+    start, end = int(cells[best] % edit) - budget, best + len(passage) - budget
+    return int(cells[best] // edit), max(start, 0), min(end, len(text))
 
 
 class PassageIndex:
@@ -99,7 +103,8 @@ class PassageIndex:
             starts = np.cumsum([0] + [len(p) + Q for *_, p in group[:-1]])
             for piece, item, diagonal in self._candidates(codes, starts, seen):
                 index, offset, text = group[piece]
-                if self.ids[item] in found[index]:
+                known = found[index].get(self.ids[item])
+                if known and not known["distance"]:
                     continue
                 budget, length = int(self.budget[item]), int(self.length[item])
                 start = max(diagonal - budget, 0)
@@ -108,10 +113,11 @@ class PassageIndex:
                 if at >= 0:
                     distance, begin, end = 0, at, at + length
                 elif self._shared(item, region) >= self.bound[item]:
-                    distance, begin, end = align(_codes(self.texts[item]), _codes(region))
+                    distance, begin, end = align(_codes(self.texts[item]), _codes(region), budget)
                 else:
                     continue
-                if distance <= budget:
+                # A piece can end within a passage that the next one holds whole.
+                if distance <= budget and not (known and known["distance"] <= distance):
                     place = {"start": offset + start + begin, "end": offset + start + end}
                     found[index][self.ids[item]] = {"item_id": self.ids[item], "distance": distance, **place}
         return [[f[i] for i in sorted(f)] for f in found]

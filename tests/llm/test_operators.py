@@ -195,6 +195,29 @@ def test_edited_passages_are_found(spark):
     assert [r[0] for r in df.select(decontamination.leaks(benchmark.limit(0))).collect()] == [[], []]
 
 
+def plain_distance(passage, text):
+    """Fewest edits that make the passage a part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j - 1] + (a != b), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("before, after", [("", ""), ("", " q" * 90), ("q " * 90, ""), ("q " * 90, " qq")])
+def test_passages_with_lost_or_added_characters_are_found_at_the_ends(before, after):
+    passage = "".join(RANDOM.choice("abcdefghijklmnop") for _ in range(200))
+    index = decontamination.PassageIndex([(3, passage)])
+    for n in (1, decontamination.edit_budget(200)):
+        for at in (0, 30, 100, 200 - n):
+            for edited in (passage[:at] + passage[at + n :], passage[:at] + "z" * n + passage[at:]):
+                text = before + edited + after
+                (hit,) = index.find([text])[0]
+                assert hit["distance"] == plain_distance(passage, text)
+                assert plain_distance(passage, text[hit["start"] : hit["end"]]) == hit["distance"]
+
+
 def test_languages_are_told_apart(spark, none):
     make = {"xx": "abcde", "yy": "defgh", "zz": "ghäöü"}
     text = lambda lang: " ".join("".join(RANDOM.choice(make[lang]) for _ in range(5)) for _ in range(40))
