@@ -4,10 +4,11 @@ Every source gets a budget of words. A source whose budget exceeds its size is
 taken whole as often as it fits, and only the remaining budget is chosen:
 
 1. count the source's documents by exact size in words;
-2. take the same share of every size, rounded down, which keeps the source's
-   own distribution of sizes;
-3. fill what is left of the budget by a bounded knapsack over the documents
-   not yet taken: dynamic programming over "which totals can be reached";
+2. take the same share of every size, rounded up or down by a seeded draw, so
+   that a document's chance does not depend on its length;
+3. fill the last few documents' worth of the budget by a bounded knapsack over
+   the documents not yet taken, with sizes in a seeded order: dynamic
+   programming over "which totals can be reached";
 4. of each size, take the chosen number of documents in a seeded order.
 
 Only counts by size meet in one task: a source of S words has fewer than
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from geopulse.llm.common import WORD_PATTERN, row_key, stored, with_position
 
-# Totals up to this many words are fitted exactly; what exceeds it is first
-# filled with the largest documents that fit.
+# So many documents of mean size are left to the exact fit, which handles
+# totals up to EXACT_WORDS.
+FITTED_DOCS = 16
 EXACT_WORDS = 1 << 16
 
 
@@ -68,30 +70,36 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     )
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int | list[int] = 0) -> np.ndarray:
     """How many documents of each size to take so that the total comes as near
     below ``budget`` as can be. ``sizes`` are distinct and positive."""
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(n) * budget // total for n in counts], dtype=np.int64)
-    rest = budget - int((taken * sizes).sum())
+    random = np.random.default_rng(seed)
+    fitted = min(-(-FITTED_DOCS * total // int(counts.sum())), EXACT_WORDS)
+    taken, rest, left = np.zeros(len(sizes), dtype=np.int64), budget, total
+    # From the largest size down, so that smaller ones make up for its rounding.
     for i in np.argsort(-sizes):
-        if rest <= EXACT_WORDS:
-            break
-        more = min(int(counts[i] - taken[i]), (rest - EXACT_WORDS // 2) // int(sizes[i]))
-        taken[i] += max(0, more)
-        rest -= max(0, more) * int(sizes[i])
+        size, n = int(sizes[i]), int(counts[i])
+        some = int(n * (rest - fitted) / max(left, 1) + random.random())
+        left -= size * n
+        # What smaller documents cannot fill takes one too large for the exact fit.
+        needed = -(-(rest - left) // size) if size > fitted else 0
+        taken[i] = min(max(some, needed, 0), n, rest // size)
+        rest -= int(taken[i]) * size
     rest_fitted = min(rest, EXACT_WORDS)
 
     # last[t]: the size whose document was added last to reach the total t.
     last = np.full(rest_fitted + 1, -1, dtype=np.int64)
     reached = np.zeros(rest_fitted + 1, dtype=bool)
     reached[0] = True
-    for i in np.argsort(sizes):
+    for i in random.permutation(np.argsort(sizes)):
         size, left = int(sizes[i]), int(counts[i] - taken[i])
-        if size > rest_fitted or reached[rest_fitted]:
+        if reached[rest_fitted]:
             break
+        if size > rest_fitted:
+            continue
         newest = reached.copy()
         while left > 0:
             step = np.zeros_like(reached)
@@ -109,14 +117,14 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return taken
 
 
-def _fit_source(table: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(table: pd.DataFrame, seed: int) -> pd.DataFrame:
     sizes, counts = table["size"].to_numpy(), table["n"].to_numpy()
     target, total = float(table["target"].iloc[0]), int((sizes * counts).sum())
     whole = int(target // total) if total else 0
     some = sizes > 0
     extra = np.zeros(len(sizes), dtype=np.int64)
     if some.any():
-        extra[some] = fit_budget(sizes[some], counts[some], round(target - whole * total))
+        extra[some] = fit_budget(sizes[some], counts[some], round(target - whole * total), [seed % (1 << 64), int(table["rank"].iloc[0])])
     return table[["rank", "size", "first"]].assign(whole=whole, extra=extra)
 
 
@@ -147,7 +155,7 @@ def mix_sources(
         F.count("*").alias("n"), F.min("position").alias("first"), F.first("target").alias("target")
     )
     plan = histogram.groupBy("rank").applyInPandas(
-        _fit_source, "rank int, size long, first long, whole int, extra long"
+        lambda table: _fit_source(table, seed), "rank int, size long, first long, whole int, extra long"
     )
     chosen = (F.col("position") - F.col("first") < F.col("extra")).cast("int")
     return ranked.join(plan, ["rank", "size"]).select(

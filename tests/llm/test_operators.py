@@ -139,6 +139,18 @@ def test_fit_budget_finds_exact_sums():
             assert (taken * sizes).sum() == max(t for t in sums if t <= budget)
 
 
+@pytest.mark.parametrize("sizes", [range(5, 305), range(100, 2100), [*range(10, 400), *range(3000, 3100)]])
+@pytest.mark.parametrize("share", [0.3, 0.82])
+def test_every_length_is_taken_at_the_same_rate(sizes, share):
+    sizes = np.array(sizes)
+    budget = int(share * sizes.sum())
+    runs = [mixing.fit_budget(sizes, np.ones(len(sizes), np.int64), budget, seed) for seed in range(40)]
+    assert all(0 <= budget - (taken * sizes).sum() <= 1 for taken in runs)
+    rates = [part.mean() for part in np.array_split(np.mean(runs, axis=0), 8)]
+    assert rates == pytest.approx([share] * 8, abs=0.06)
+    assert np.mean(runs, axis=0).min() > 0  # every document has its chance
+
+
 def test_shards_are_balanced_and_keep_copies_together(docs, texts):
     rows = docs.withColumn("shard", sharding.kd_shards(docs, shards=6)).collect()
     held = Counter()
