@@ -9,10 +9,10 @@ functions are column expressions over arrays of longs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import let, with_position
+from geopulse.llm.common import let, row_key, with_position
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
@@ -84,24 +84,40 @@ def neighbours(docs: DataFrame) -> DataFrame:
     """Each document with the start of the next one, by ascending doc_id; the
     first follows the last.
 
-    ``docs`` needs unique doc_id and text. Returns (doc_id, text, n_chars,
-    sketch, next_start, next_sketch), where ``next_start`` holds as many
-    characters of the next text as half this one's length. Every document
-    sends its start to the one before it, so no task needs a range of texts.
+    ``docs`` needs doc_id and text. Returns (doc_id, text, n_chars, sketch,
+    next_start, next_sketch) with a row per input row, where ``next_start``
+    holds as many characters of the next text as half this one's length. Rows
+    that share a doc_id follow each other by a hash of their text, and rows
+    without one come last. Every document sends its start to the one before
+    it, so no task needs a range of texts.
     """
-    order = with_position(docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")), ["doc_id"])
+    # Equal rows share one place: all but the last of them are followed by an equal row.
+    slim = docs.select(row_key().alias("key"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
+    places = slim.groupBy("key").agg(F.max("n_chars").alias("n_chars"), F.count("*").alias("copies"))
+    order = with_position(places, ["key"])
     n = order.count()
     before = order.select(
-        F.col("doc_id").alias("before_id"),
+        F.col("key").alias("before_key"),
         F.col("n_chars").alias("before_chars"),
         ((F.col("position") + 1) % max(n, 1)).alias("position"),
     )
-    linked = order.join(before, "position").select("doc_id", "n_chars", "before_id", "before_chars")
-    full = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(linked, "doc_id")
+    linked = order.join(before, "position").drop("position")
+    full = docs.select(row_key().alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).join(linked, "key")
+    full = full.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     full = full.withColumn("sketch", sketch(F.col("text")))
-    starts = full.select(
-        F.col("before_id").alias("doc_id"),
-        F.substring("text", F.lit(1), F.floor(F.col("before_chars") / 2).cast("int")).alias("next_start"),
-        F.col("sketch").alias("next_sketch"),
+
+    def start(n_chars: str) -> Column:
+        return F.substring("text", F.lit(1), F.floor(F.col(n_chars) / 2).cast("int"))
+
+    starts = full.where("copy = 1").select(
+        F.col("before_key").alias("key"), start("before_chars").alias("_start"), F.col("sketch").alias("_sketch")
+    )
+    last = F.col("copy") == F.col("copies")
+    return full.join(starts, "key").select(
+        "doc_id",
+        "text",
+        "n_chars",
+        "sketch",
+        F.when(last, F.col("_start")).otherwise(start("n_chars")).alias("next_start"),
+        F.when(last, F.col("_sketch")).otherwise(F.col("sketch")).alias("next_sketch"),
     )
-    return full.drop("before_id", "before_chars").join(starts, "doc_id")

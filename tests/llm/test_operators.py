@@ -187,6 +187,14 @@ def test_neighbours_follow_ids(docs, texts):
         assert r["next_start"] == after[: len(texts[r["doc_id"]] or "") // 2]
 
 
+def test_neighbours_keep_rows_without_or_with_repeated_ids(spark):
+    rows = [(None, "none"), (1, "aaaa"), (2, "bbbb"), (1, "aaaa"), (1, "aaaa"), (3, None), (None, "none")]
+    got = sketch.neighbours(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["text"], r["next_start"]) for r in got) == Counter(
+        [(1, "aaaa", "aa"), (1, "aaaa", "aa"), (1, "aaaa", "bb"), (2, "bbbb", ""), (3, "", ""), (None, "none", "no"), (None, "none", "aa")]
+    )
+
+
 def test_edited_passages_are_found(spark):
     letters = "abcdefghijklmnop "
     passages = ["".join(RANDOM.choice(letters) for _ in range(n)).strip() + "." for n in (40, 120, 300)]
