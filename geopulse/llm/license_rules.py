@@ -1,7 +1,8 @@
 """Signature rules for licence notices.
 
 Patterns are matched on text with ASCII capitals lowered. ``_`` in a pattern
-stands for any gap between two words (blanks, punctuation, line breaks).
+stands for any gap between two words (blanks, punctuation, line breaks), also
+one of typographic marks, and ``~`` for blanks and quotes, if any.
 """
 
 from __future__ import annotations
@@ -13,6 +14,16 @@ from dataclasses import dataclass
 WORD_BYTE = rb"0-9a-z\x80-\xff"
 GAP = rb"[^" + WORD_BYTE + rb"]+"
 
+# In notices, marks beyond ASCII part words too: no-break and other spaces,
+# quotes, dashes, and the signs for copyright and trademarks, in UTF-8.
+MARKS_OF_2 = rb"\xc2[\x80-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf]"
+MARKS_OF_3 = rb"\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xe2\x84\xa2|\xe2\x88\x92|\xe3\x80[\x80-\x82\x88-\x91]|\xef\xbb\xbf"
+MARK = MARKS_OF_2 + b"|" + MARKS_OF_3
+NOTICE_GAP = rb"(?:[^" + WORD_BYTE + rb"]|" + MARK + rb")++"
+NOTICE_WORD = rb"(?:[0-9a-z]|(?!" + MARK + rb")[\x80-\xff])"
+WORD_START = rb"(?<![0-9a-z])(?:(?<![\x80-\xff])|(?<=" + MARKS_OF_2 + rb")|(?<=" + MARKS_OF_3 + rb"))"
+WORD_END = rb"(?!" + NOTICE_WORD + rb")"
+
 # Priorities: a lower one wins over what it overlaps.
 TAG, TEXT, NOTICE, NAME, GENERAL = range(5)
 
@@ -91,7 +102,7 @@ NAMES = [
 USES = [
     (NOTICE, r"(?:licen[cs]ed|released|distributed|available|published|provided|covered)_(?:\w+_)?(?:under|by)_(?:the_)?(?:terms_of_)?(?:the_)?(?:{name})"),
     (NOTICE, r"(?:subject_to|governed_by|in_accordance_with)_(?:the_)?(?:terms_of_)?(?:the_)?(?:{name})"),
-    (NOTICE, r"(?:license|licence)[ \t]*[:=][ \t\"']*(?:the_)?(?:{name})"),
+    (NOTICE, r"(?:license|licence)[ \t]*[:=]~(?:the_)?(?:{name})"),
     (NAME, r"(?:{name})"),
 ]
 
@@ -138,8 +149,9 @@ class Rule:
 
 
 def _rule(label: str, priority: int, pattern: str, keyword: str) -> Rule:
-    body = pattern.encode().replace(rb"\w", b"[" + WORD_BYTE + b"]").replace(b"_?", b"(?:" + GAP + b")?").replace(b"_", GAP)
-    whole = rb"(?<![" + WORD_BYTE + rb"])(?:" + body + rb")(?![" + WORD_BYTE + rb"])"
+    body = pattern.encode().replace(rb"\w", NOTICE_WORD).replace(b"_?", b"(?:" + NOTICE_GAP + b")?").replace(b"_", NOTICE_GAP)
+    body = body.replace(b"~", rb"(?:[ \t\"']|" + MARK + rb")*+")
+    whole = WORD_START + rb"(?:" + body + rb")" + WORD_END
     return Rule(label, priority, tuple(k.encode() for k in keyword.split("|")), re.compile(whole, re.DOTALL))
 
 

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, language_id, license_scan, mixing, ngram_lm, quotation, sharding, simhash, sketch, toxicity
+from geopulse.llm import decontamination, language_id, license_rules, license_scan, mixing, ngram_lm, quotation, sharding, simhash, sketch, toxicity
 from geopulse.llm.common import with_position
 
 SCHEMA = "doc_id long, text string, lang string, source string, position string, size string"
@@ -270,6 +270,18 @@ def test_licences_and_phrases(spark):
     assert (s[4]["first_word"], s[4]["phrase_labels"]) == (2, ["reserved"])
 
 
+def test_notices_with_typographic_marks():
+    rules = license_rules.all_rules()
+    labels = lambda text: {d.label for d in license_scan.detect(text.lower().encode(), rules)}
+    assert labels("Released under the \u201cMIT License\u201d.") == {"mit"}
+    assert labels("the\u00a0Apache\u00a0License\u00a02.0\u2014see below") == {"apache-2.0"}
+    assert labels("BSD 3\u2013Clause License") == {"bsd-3-clause"}
+    assert labels("Copyright \u00a9 2020 Jane") == labels("copyright\u00a0\u00a92020") == {"copyright"}
+    assert labels("License: \u00abMIT License\u00bb") == {"mit"}
+    # Letters beyond ASCII still belong to their word.
+    assert labels("\u00e9mit license") == labels("mit licens\u00e9") == labels("mit license\u00e9") == set()
+
+
 def test_kneser_ney_sums_to_one(spark, none):
     corpus = [sentence(50).replace("w1", "a") for _ in range(40)] + [None, "", "a a a b"]
     model = ngram_lm.train(spark.createDataFrame([(t,) for t in corpus], "text string"))
