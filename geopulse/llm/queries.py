@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, language_id, license_scan, mixing, ngram_lm, sharding, simhash, sketch, toxicity
-from geopulse.llm.common import with_position
+from geopulse.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    mixing,
+    ngram_lm,
+    sharding,
+    simhash,
+    sketch,
+    token_alignment,
+    token_counts,
+    toxicity,
+    whitening,
+)
+from geopulse.llm.common import text_bytes, with_position
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +138,32 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score"
     )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found = whitening.whiten(rows.select("vec_id", whitening.whole_numbers("embedding").alias("x")))
+    return found.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    links = token_alignment.count_links(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), links.column().alias("found")).select("doc_id", "found.*")
+
+
+MODEL_TOKENS = 2048  # that a model reads at once
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, and whether a model can read it at once."""
+    docs = _documents(spark, data_dir)
+    counted = docs.select("doc_id", text_bytes().alias("n_bytes"), token_counts.count_tokens(_tokenizer("word_bpe_49k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MODEL_TOKENS)
