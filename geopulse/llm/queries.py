@@ -154,9 +154,8 @@ def _tokenizer(name: str) -> str:
 
 def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer match in every document."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
-    links = token_alignment.count_links(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), links.column().alias("found")).select("doc_id", "found.*")
+    docs = _documents(spark, data_dir).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return token_alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
 
 
 MODEL_TOKENS = 2048  # that a model reads at once

@@ -8,19 +8,17 @@ linked where their bytes overlap.
   shift between their indexes, runs of equal ends are skipped by comparing
   stretches that double in length; between runs, the lists are merged token by
   token until both end together, which gives the next shift.
-* How often each pair of token ids is linked is counted over all texts. The
-  number of such pairs is bounded by the vocabularies, not by the corpus. Spark
-  adds up the counts and writes them as sorted arrays to the shared work folder.
-* A second reading of the texts looks up the counts of each text's links there.
-  Neither texts nor links are shuffled.
+* Each text's groups are hashed and its links written, as pairs of token ids with
+  their numbers, to the shared work folder, so texts are encoded only once.
+* How often each pair is linked is counted over all texts. The number of such
+  pairs is bounded by the vocabularies, not by the corpus; the counts are kept in
+  sorted arrays, where each text's pairs are looked up. Texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import chain
 
@@ -34,8 +32,7 @@ from geopulse.llm.ngram_lm import load, save
 from geopulse.session import new_output_dir
 
 SHARDS = 16
-COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-RESULT = ", ".join(f"{c} long" for c in COUNTS) + ", groups_sha256 string"
+ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
 def run_length(a: bytes, b: bytes, at_a: int, at_b: int, most: int) -> int:
@@ -167,95 +164,101 @@ def stored_array(folder: str, name: str) -> np.ndarray:
     return load(folder, name)
 
 
-@dataclass
-class LinkCounts:
-    """How often each pair of ids of two tokenizers is linked in a corpus."""
-
-    a: str
-    b: str
-    folder: str
-
-    def look_up(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each link, and whether no other is higher for its id of b."""
-        pairs, which = np.unique(links, return_inverse=True)
-        counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-        shards = (pairs >> 32) % SHARDS
-        for shard in np.unique(shards):
-            own = np.flatnonzero(shards == shard)
-            at = np.searchsorted(stored_array(self.folder, f"pairs-{shard}"), pairs[own])
-            counts[own] = stored_array(self.folder, f"counts-{shard}")[at]
-            best[own] = stored_array(self.folder, f"best-{shard}")[at]
-        return counts[which], best[which]
-
-    def column(self, text: str | Column = "text") -> Column:
-        """A struct for each text of the counted corpus: numbers of tokens of both
-        tokenizers, groups and links, links that are the commonest of their id of
-        b, the sum of the links' counts, and a hash of the groups.
-
-        All are 0, and the hash is empty, for texts that are NULL or empty or that
-        a tokenizer does not give back byte by byte.
-        """
-
-        @F.arrow_udf(RESULT)
-        def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                found = np.zeros((len(texts), len(COUNTS)), np.int64)
-                hashes: dict[int, hashlib._Hash] = {}
-                for group, known in aligner(self.a, self.b).groups(t.as_py() for t in texts):
-                    places = {part: i for i, part in enumerate(set(chain.from_iterable(parts for _, parts in group)))}
-                    values = self._values([known[part] for part in places])
-                    for index, parts in group:
-                        found[index] += values[list(map(places.__getitem__, parts))].sum(axis=0)
-                        groups = "".join([known[part][1] for part in parts])
-                        if index in hashes:
-                            hashes[index].update(b";")
-                        hashes.setdefault(index, hashlib.sha256()).update(groups[:-1].encode())
-                columns = [pa.array(c) for c in found.T]
-                columns.append(pa.array([hashes[i].hexdigest() if i in hashes else "" for i in range(len(texts))], pa.string()))
-                yield pa.StructArray.from_arrays(columns, [*COUNTS, "groups_sha256"])
-
-        return aligned(text)
-
-    def _values(self, parts: list[Aligned]) -> np.ndarray:
-        """A row of COUNTS for each part."""
-        if not parts:
-            return np.zeros((0, len(COUNTS)), np.int64)
-        sizes = np.array([len(links) // 8 for links, *_ in parts])
-        counts, best = self.look_up(np.frombuffer(b"".join(links for links, *_ in parts), np.int64))
-        starts = np.cumsum(sizes) - sizes
-        plain = [(n_a, n_b, groups.count(";")) for _, groups, n_a, n_b in parts]
-        return np.column_stack([plain, sizes, np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(counts, starts)])
-
-
-def count_links(docs: DataFrame, a: str, b: str) -> LinkCounts:
-    """Align all texts of ``docs`` (text) and count the linked pairs of ids.
-
-    ``a`` and ``b`` are tokenizer files; a blank is put before each text, as many
-    tokenizers do. The driver gets one row per shard.
+def _aligned_texts(a: str, b: str) -> Column:
+    """ALIGNED for each value of the column text."""
+
+    @F.arrow_udf(ALIGNED)
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sizes = np.zeros((4, len(texts)), np.int64)
+            hashes, links = {}, [[np.zeros(0, np.int64)] for _ in texts]
+            for group, known in aligner(a, b).groups(t.as_py() for t in texts):
+                for index, parts in group:
+                    some, groups, n_a, n_b = zip(*map(known.__getitem__, parts))
+                    some, groups = np.frombuffer(b"".join(some), np.int64), "".join(groups)
+                    sizes[:, index] += sum(n_a), sum(n_b), groups.count(";"), len(some)
+                    links[index].append(some)
+                    if index in hashes:
+                        hashes[index].update(b";")
+                    hashes.setdefault(index, hashlib.sha256()).update(groups[:-1].encode())
+            pairs, times = zip(*(np.unique(np.concatenate(some), return_counts=True) for some in links)) if links else ((), ())
+            starts = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
+            lists = [
+                pa.ListArray.from_arrays(starts, pa.array(np.concatenate([*values, np.zeros(0, kind)]).astype(kind)))
+                for values, kind in ((pairs, np.int64), (times, np.int32))
+            ]
+            digests = pa.array([hashes[i].hexdigest() if i in hashes else "" for i in range(len(texts))], pa.string())
+            names = [column.split()[0] for column in ALIGNED.split(", ")]
+            yield pa.StructArray.from_arrays([*map(pa.array, sizes), digests, *lists], names)
+
+    return aligned("text")
+
+
+def _write_counts(key: tuple, table: pa.Table, folder: str) -> pa.Table:
+    """Sorted pairs of a shard, their counts, and whether no other pair with the same id of b has more."""
+    pairs, counts = (table[c].to_numpy() for c in ("pair", "n"))
+    order = np.argsort(pairs)
+    pairs, counts = pairs[order], counts[order]
+    first = np.flatnonzero(np.append(True, np.diff(pairs >> 32) > 0))
+    highest = np.repeat(np.maximum.reduceat(counts, first), np.diff(np.append(first, len(pairs))))
+    for name, array in (("pairs", pairs), ("counts", counts), ("best", counts == highest)):
+        save(folder, f"{name}-{key[0]}", array)
+    return pa.table({"pairs": [len(pairs)]})
+
+
+def look_up(folder: str, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count of each link, and whether no other is higher for its id of b."""
+    pairs, which = np.unique(links, return_inverse=True)
+    counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
+    shards = (pairs >> 32) % SHARDS
+    for shard in np.unique(shards):
+        own = np.flatnonzero(shards == shard)
+        at = np.searchsorted(stored_array(folder, f"pairs-{shard}"), pairs[own])
+        counts[own] = stored_array(folder, f"counts-{shard}")[at]
+        best[own] = stored_array(folder, f"best-{shard}")[at]
+    return counts[which], best[which]
+
+
+def _summed_counts(folder: str) -> Column:
+    """Over each text's links: how many are the commonest of their id of b, and the sum of their counts."""
+
+    @F.arrow_udf("n_best long, count_sum long")
+    def summed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pairs, times in batches:
+            counts, best = look_up(folder, pairs.flatten().to_numpy())
+            times = times.flatten().to_numpy().astype(np.int64)
+            cuts = np.append(0, np.cumsum(pairs.value_lengths().to_numpy()))
+            totals = (np.append(0, np.cumsum(x * times)) for x in (best, counts))
+            yield pa.StructArray.from_arrays([pa.array(np.diff(t[cuts])) for t in totals], ["n_best", "count_sum"])
+
+    return summed("pairs", "times")
+
+
+def align_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
+    """Align the tokens of two tokenizer files, ``a`` and ``b``, in every row of ``docs``.
+
+    In place of the column text come the numbers of tokens (n_a, n_b), groups and links,
+    ``n_best``, the links that are the commonest of their id of b in all texts,
+    ``count_sum``, the sum of the links' counts in all texts, and ``groups_sha256``, a
+    hash of ``a1,a2|b1;a3|b2,b3``, the ids of each group. Other columns stay, unless
+    they have one of these names.
+
+    A blank is put before each text, as many tokenizers do. Numbers are 0 and the
+    hash is empty for texts that are NULL or empty or that a tokenizer does not
+    give back byte by byte.
     """
-    folder = new_output_dir(docs.sparkSession, "token-links")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, known in aligner(a, b).groups(t.as_py() for t in batch.column(0)):
-                times = Counter(chain.from_iterable(parts for _, parts in group))
-                links = [np.frombuffer(known[part][0], np.int64) for part in times]
-                pairs, which = np.unique(np.concatenate([*links, np.zeros(0, np.int64)]), return_inverse=True)
-                n = np.zeros(len(pairs), np.int64)
-                np.add.at(n, which, np.repeat(np.fromiter(times.values(), np.int64), list(map(len, links))))
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    def write(key: tuple, table: pa.Table) -> pa.Table:
-        pairs, counts = (table[c].to_numpy() for c in ("pair", "n"))
-        order = np.argsort(pairs)
-        pairs, counts = pairs[order], counts[order]
-        first = np.flatnonzero(np.append(True, np.diff(pairs >> 32) > 0))
-        highest = np.repeat(np.maximum.reduceat(counts, first), np.diff(np.append(first, len(pairs))))
-        for name, array in (("pairs", pairs), ("counts", counts), ("best", counts == highest)):
-            save(folder, f"{name}-{key[0]}", array)
-        return pa.table({"pairs": [len(pairs)]})
-
-    pairs = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    spark = docs.sparkSession
+    folder = new_output_dir(spark, "token-links")
+    kept = [c for c in docs.columns if c not in {"text", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"}]
+    rows = docs.select(F.struct(*kept, F.lit(0)).alias("kept"), _aligned_texts(a, b).alias("aligned"))
+    rows.write.parquet(f"{folder}/texts")
+    rows = spark.read.parquet(f"{folder}/texts")
+
+    links = rows.select(F.inline(F.arrays_zip("aligned.pairs", "aligned.times"))).toDF("pair", "times")
+    counts = links.groupBy("pair").agg(F.sum("times").alias("n"))
     shard = (F.shiftright("pair", 32) % SHARDS).alias("shard")
-    pairs.groupBy(shard).applyInArrow(write, "pairs long").collect()
-    return LinkCounts(a, b, folder)
+    write = lambda key, table: _write_counts(key, table, folder)
+    counts.groupBy(shard).applyInArrow(write, "pairs long").collect()
+
+    rows = rows.select("kept", "aligned.*").withColumn("summed", _summed_counts(folder))
+    return rows.select(*[F.col("kept")[c].alias(c) for c in kept], "n_a", "n_b", "n_groups", "n_links", "summed.*", "groups_sha256")

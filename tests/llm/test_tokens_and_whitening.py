@@ -126,8 +126,9 @@ def plain_alignment(folder, texts):
 
 def test_alignment_equals_comparing_all_ranges(docs, texts, folder):
     expected, without = plain_alignment(folder, texts)
-    links = token_alignment.count_links(docs, f"{folder}/{FILES[1]}", f"{folder}/{FILES[2]}")
-    rows = docs.select("doc_id", links.column().alias("r")).orderBy("doc_id").select("r.*").collect()
+    rows = token_alignment.align_tokens(docs.withColumn("n_a", F.lit("clash")), f"{folder}/{FILES[1]}", f"{folder}/{FILES[2]}")
+    assert rows.columns[:2] == ["doc_id", "n_tokens"]
+    rows = rows.orderBy("doc_id").drop("doc_id", "n_tokens").collect()
     for row, plain, none in zip(rows, expected, without):
         assert tuple(row) == ((0,) * 6 + ("",) if none else plain)
     assert sum(without) >= 4 and not all(without)
@@ -170,8 +171,7 @@ def test_runs_are_skipped_exactly(seed):
 def test_token_jobs_run_without_rows(docs, folder):
     none = docs.where("false")
     assert none.select(token_counts.count_tokens(f"{folder}/{FILES[0]}")).collect() == []
-    links = token_alignment.count_links(none, f"{folder}/{FILES[1]}", f"{folder}/{FILES[2]}")
-    assert none.select(links.column()).collect() == []
+    assert token_alignment.align_tokens(none, f"{folder}/{FILES[1]}", f"{folder}/{FILES[2]}").collect() == []
 
 
 @pytest.fixture(scope="module")
