@@ -102,7 +102,8 @@ def neighbours(docs: DataFrame) -> DataFrame:
         ((F.col("position") + 1) % max(n, 1)).alias("position"),
     )
     linked = order.join(before, "position").drop("position")
-    full = docs.select(row_key().alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).join(linked, "key")
+    # Both uses of the texts below take the same columns here, so they are shuffled once.
+    full = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")).join(linked, "key")
     full = full.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     full = full.withColumn("sketch", sketch(F.col("text")))
 
@@ -114,7 +115,7 @@ def neighbours(docs: DataFrame) -> DataFrame:
     )
     last = F.col("copy") == F.col("copies")
     return full.join(starts, "key").select(
-        "doc_id",
+        F.col("key.doc_id").alias("doc_id"),
         "text",
         "n_chars",
         "sketch",
