@@ -109,9 +109,13 @@ def _load_lon_lat() -> tuple[Column, Column]:
 
 def loaded_posts(parsed: DataFrame) -> DataFrame:
     """Stored post rows of the JSON-object lines of a parsed frame."""
+    return stored_rows(parsed.where(~F.col("corrupt")))
+
+
+def stored_rows(parsed: DataFrame, *more: str) -> DataFrame:
+    """A stored post row for each parsed line, with the columns ``more`` as they are."""
     lon, lat = _load_lon_lat()
-    ok = parsed.where(~F.col("corrupt"))
-    rows = ok.withColumns({"lon": lon, "lat": lat, "timestamp": load_timestamp()})
+    rows = parsed.withColumns({"lon": lon, "lat": lat, "timestamp": load_timestamp()})
     rows = rows.withColumns(
         {
             "location": F.when(
@@ -121,7 +125,7 @@ def loaded_posts(parsed: DataFrame) -> DataFrame:
             "doc_id": F.lit(None).cast("string"),
         }
     )
-    return rows.select(*STORED_COLUMNS)
+    return rows.select(*STORED_COLUMNS, *more)
 
 
 def load_lines(lines: DataFrame) -> DataFrame:

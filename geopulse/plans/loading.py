@@ -9,7 +9,7 @@ from geopulse.functions.time import parse_created_at as parse_created_at_column
 from geopulse.operators import ingest
 from geopulse.operators.layout import clustered
 from geopulse.session import new_output_dir
-from geopulse.sources import capture, sinks, tables
+from geopulse.sources import capture, loads, sinks, tables
 
 READ_COLUMNS = [
     "file_name",
@@ -104,6 +104,12 @@ def ingest_capture_files(spark: SparkSession, capture_root: str, table_path: str
     ingest_lines(capture.read_capture_files(spark, capture_root, name_glob), table_path, quarantine_path)
 
 
+def ingest_backlog(spark: SparkSession, capture_root: str, table_path: str, name_glob: str = "*.jsonl") -> None:
+    """Load the capture files under ``capture_root`` into a table that a stream fills
+    too, before or after it; files that the table has are skipped."""
+    loads.load_new_files(capture.read_capture_files(spark, capture_root, name_glob), table_path)
+
+
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every capture line into a new stored table and read it back."""
     root = new_output_dir(spark, "ingest")

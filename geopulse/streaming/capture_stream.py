@@ -31,6 +31,7 @@ from geopulse.operators.ingest import load_lines
 from geopulse.operators.matching import occurrences_column, with_normalized
 from geopulse.operators.posts import sorted_small
 from geopulse.sources.capture import parse_lines, split_capture_text
+from geopulse.sources.loads import load_new_files
 from geopulse.sources.sinks import WRITE_CONF, path_exists, session_conf
 from geopulse.sources.tables import Area
 
@@ -122,6 +123,30 @@ def ingest_stream(
     return queries
 
 
+def ingest_new_files(
+    spark: SparkSession,
+    landing: str | DataFrame,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    until_caught_up: bool = True,
+):
+    """Load capture files as they arrive into a table that bulk loads fill too.
+
+    Each batch is one load of :mod:`geopulse.sources.loads`: files that the table
+    has are skipped, and bad lines are quarantined in the same pass. ``landing`` and
+    ``until_caught_up`` are as in :func:`ingest_stream`.
+    """
+    lines = _lines(spark, landing, max_files_per_trigger)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, _: load_new_files(batch, table))
+    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if until_caught_up:
+        _run(query)
+    return query
+
+
 def _changelog_sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
