@@ -7,14 +7,19 @@ looks itself up once for each cell size in use. Work per post thus grows with
 the areas near it, not with all areas.
 
 Word counts for all searches are computed per post before the join, once per
-post however many areas contain it, as one column per search; the join then
-only carries the counts to the areas, where they are summed.
+post however many areas contain it; the join then only carries the counts to the
+areas, where they are summed. A few searches are a column each; more are joined
+as a table (:mod:`geopulse.operators.many_searches`).
+
+Areas are a list, whose values become part of the plan, or a table of any size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +28,9 @@ from geopulse.functions.text import EXACT, Search, count_equal
 from geopulse.functions.time import SECONDS_PER_DAY, utc_day
 from geopulse.operators.filters import clamp_millis, interval_predicate
 from geopulse.operators.matching import occurrences_column, with_normalized, with_tokens
+from geopulse.operators.many_searches import search_hits
 from geopulse.operators.posts import spread
-from geopulse.sources.tables import Area
+from geopulse.sources.tables import AREA_COLUMNS, Area, area_from_row
 
 # Most areas whose boxes are also applied as one prefilter before the join.
 MAX_PREFILTER_AREAS = 64
@@ -34,9 +40,8 @@ CELL_SIZES = (0.1, 2.0, 40.0, 800.0)
 MAX_LITERAL_ROWS = 1000
 # Most (area, search) result rows broadcast when filling in zero counts.
 MAX_BROADCAST_RESULTS = 1_000_000
-# Most searches counted in one pass; longer lists are counted in chunks, so the
-# per-post projection stays a bounded expression.
-MAX_SEARCHES_PER_PASS = 64
+# Most searches that are a column each, so that the projection stays small.
+MAX_SEARCH_COLUMNS = 64
 
 PARAM_SCHEMA = (
     "area_id bigint, start_ms bigint, end_ms bigint, lat_min double, lat_max double, "
@@ -53,8 +58,20 @@ def _box(area: Area) -> geo.Box | None:
     return None if _covers_sphere(area) else geo.bounding_box(area.lon, area.lat, float(area.radius_m))
 
 
-def area_parameters(spark: SparkSession, areas: list[Area]) -> DataFrame:
-    """One row of test parameters per area that can keep rows."""
+def area_parameters(spark: SparkSession, areas: list[Area] | DataFrame) -> DataFrame:
+    """One row of test parameters per area that can keep rows.
+
+    A table of areas is worked out by Spark's tasks, so it never is on the driver.
+    """
+    if isinstance(areas, DataFrame):
+        names = [part.split()[0] for part in PARAM_SCHEMA.split(", ")]
+
+        def work_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                rows = frame.astype(object).where(frame.notna(), None).to_dict("records")
+                yield pd.DataFrame(area_parameter_rows(list(map(area_from_row, rows))), columns=names)
+
+        return areas.select(*AREA_COLUMNS).mapInPandas(work_out, PARAM_SCHEMA)
     rows = area_parameter_rows(areas)
     if len(rows) <= MAX_LITERAL_ROWS:
         return literal_table(spark, rows, PARAM_SCHEMA)
@@ -99,9 +116,14 @@ def _keeps(p: dict[str, Column], lon: Column, lat: Column, ms: Column) -> Column
     return in_time & in_box & near
 
 
-def prefilter(posts: DataFrame, areas: list[Area]) -> DataFrame:
+def prefilter(posts: DataFrame, areas: list[Area] | DataFrame) -> DataFrame:
     """Posts that some area could keep: valid point, inside the union of intervals
     (pushed to the scan) and, for a modest number of areas, of boxes."""
+    if isinstance(areas, DataFrame):
+        can_keep = areas.where(F.col("radius_m").isNotNull() & ~F.isnan("radius_m") & (F.col("start_s") <= F.col("end_s")))
+        start, end = can_keep.agg(F.min("start_s"), F.max("end_s")).first()
+        # An area that covers the sphere stands for them all.
+        areas = [] if start is None else [Area(None, 0.0, 0.0, 2 * math.pi * geo.EARTH_RADIUS_M, start, end)]
     live = [a for a in areas if not a.empty]
     if not live:
         return posts.where(F.lit(False))
@@ -151,7 +173,7 @@ def area_cells(params: DataFrame) -> DataFrame:
     return sized.withColumn("cell_lat", F.explode(touched("lat_min", "lat_max"))).withColumn("cell_lon", F.explode(lon_cells))
 
 
-def area_pairs(posts: DataFrame, areas: list[Area]) -> DataFrame:
+def area_pairs(posts: DataFrame, areas: list[Area] | DataFrame) -> DataFrame:
     """One row per (post, area keeping it): the post's columns plus ``area_id``.
 
     ``posts`` needs ``timestamp``, ``lon`` and ``lat``; apply :func:`prefilter`
@@ -175,27 +197,50 @@ def _day(posts: DataFrame) -> Column:
     return F.col("day") if "day" in posts.columns else utc_day(F.col("timestamp"))
 
 
-def region_count_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area]) -> DataFrame:
+def region_count_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area] | DataFrame) -> DataFrame:
     """area_id, n_tweets for every saved area, 0 for areas keeping nothing."""
     keep_cols = ["timestamp", "lon", "lat"] + (["day"] if "day" in posts.columns else [])
     pairs = area_pairs(prefilter(posts.select(*keep_cols), areas), areas)
     counts = pairs.groupBy("area_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     all_areas = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"))
-    return all_areas.join(F.broadcast(counts), "area_id", "left").select(
+    if isinstance(areas, list) and len(areas) <= MAX_BROADCAST_RESULTS:
+        counts = F.broadcast(counts)
+    return all_areas.join(counts, "area_id", "left").select(
         "area_id", F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n_tweets")
     )
 
 
-def _occurrence_sums(posts: DataFrame, areas: list[Area], searches: list[Search], by_day: bool) -> DataFrame:
-    if len(searches) > MAX_SEARCHES_PER_PASS:
-        parts = [
-            _occurrence_sums(posts, areas, searches[i : i + MAX_SEARCHES_PER_PASS], by_day)
-            for i in range(0, len(searches), MAX_SEARCHES_PER_PASS)
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+SEARCH_SCHEMA = "word_id bigint, word string, mode string, include_hashtags boolean, valid boolean"
+
+
+def _with_each_word(frame: DataFrame, searches: list[Search] | DataFrame) -> DataFrame:
+    """``frame`` once for every search, as results name every pair."""
+    if isinstance(searches, DataFrame):
+        return frame.crossJoin(searches.select("word_id"))
+    return frame.withColumn("word_id", F.explode(F.array(*[F.lit(s.word_id).cast("bigint") for s in searches])))
+
+
+def _joined_sums(posts: DataFrame, areas: list[Area] | DataFrame, searches: DataFrame, by_day: bool) -> DataFrame:
+    """Occurrences where there are any and, by day, 0 for the other days on which an area keeps posts."""
+    candidates = spread(prefilter(posts, areas)).withColumn("day", _day(posts).cast("string"))
+    keep, group = ["timestamp", "lon", "lat", "day"], ["area_id", "day"] if by_day else ["area_id"]
+    hits = area_pairs(search_hits(candidates, searches, keep), areas)
+    sums = hits.groupBy(*group, "word_id").agg(F.sum("n").cast("bigint").alias("occurrences"))
+    if not by_day:
+        return sums
+    days = area_pairs(candidates.select(*keep), areas).select(*group).distinct()
+    sums = _with_each_word(days, searches).join(sums, [*group, "word_id"], "left")
+    return sums.withColumn("occurrences", F.coalesce("occurrences", F.lit(0).cast("bigint")))
+
+
+def _occurrence_sums(
+    posts: DataFrame, areas: list[Area] | DataFrame, searches: list[Search] | DataFrame, by_day: bool
+) -> DataFrame:
+    if isinstance(searches, list) and len(searches) > MAX_SEARCH_COLUMNS:
+        rows = [(s.word_id, s.word, s.mode, s.include_hashtags, s.valid) for s in searches]
+        searches = posts.sparkSession.createDataFrame(rows, SEARCH_SCHEMA)
+    if isinstance(searches, DataFrame):
+        return _joined_sums(posts, areas, searches, by_day)
     candidates = spread(prefilter(posts, areas))
     tags = any(s.include_hashtags for s in searches)
     frame = with_exact_hits(with_tokens(with_normalized(candidates, tags=tags)), searches, tags)
@@ -244,30 +289,29 @@ def _count(search: Search, frame: DataFrame) -> Column:
     return n
 
 
-def word_frequency_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area], searches: list[Search]) -> DataFrame:
+def word_frequency_batch(posts: DataFrame, areas_df: DataFrame, areas: list[Area] | DataFrame, searches: list[Search] | DataFrame) -> DataFrame:
     """area_id, word_id, occurrences for every (area, search) pair, 0 when nothing counts."""
-    if not searches:
+    if searches == []:
         return posts.sparkSession.createDataFrame([], "area_id bigint, word_id bigint, occurrences bigint")
     sums = _occurrence_sums(posts, areas, searches, by_day=False)
-    word_ids = F.array(*[F.lit(s.word_id).cast("bigint") for s in searches])
-    grid = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"), F.explode(word_ids).alias("word_id"))
-    if len(areas) * len(searches) <= MAX_BROADCAST_RESULTS:
+    grid = _with_each_word(areas_df.select(F.col("area_id").cast("bigint").alias("area_id")), searches)
+    if isinstance(areas, list) and isinstance(searches, list) and len(areas) * len(searches) <= MAX_BROADCAST_RESULTS:
         sums = F.broadcast(sums)
     return grid.join(sums, ["area_id", "word_id"], "left").select(
         "area_id", "word_id", F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint")).alias("occurrences")
     )
 
 
-def word_frequency_by_day_batch(posts: DataFrame, areas: list[Area], searches: list[Search]) -> DataFrame:
+def word_frequency_by_day_batch(posts: DataFrame, areas: list[Area] | DataFrame, searches: list[Search] | DataFrame) -> DataFrame:
     """area_id, word_id, day, occurrences for every day an area keeps rows."""
-    if not searches:
+    if searches == []:
         return posts.sparkSession.createDataFrame([], "area_id bigint, word_id bigint, day string, occurrences bigint")
     sums = _occurrence_sums(posts, areas, searches, by_day=True)
     return sums.select("area_id", "word_id", "day", "occurrences")
 
 
 def word_frequency_every_day_batch(
-    posts: DataFrame, areas_df: DataFrame, areas: list[Area], searches: list[Search]
+    posts: DataFrame, areas_df: DataFrame, areas: list[Area] | DataFrame, searches: list[Search] | DataFrame
 ) -> DataFrame:
     """The daily series of every pair without gaps: days on which nothing counts are 0.
 
@@ -278,18 +322,14 @@ def word_frequency_every_day_batch(
     first, last = posts.agg(
         *[F.unix_date(utc_day(end("timestamp"))).cast("bigint") for end in (F.min, F.max)]
     ).first()
-    if first is None or not searches:
+    if first is None or searches == []:
         return counted.where(F.lit(False))
     start = F.greatest("start_s", F.lit(first * SECONDS_PER_DAY))
     end = F.least("end_s", F.lit((last + 1) * SECONDS_PER_DAY - 1))
     days = F.sequence(*[F.floor(s / SECONDS_PER_DAY).cast("int") for s in (start, end)])
     inside = (F.col("start_s") <= F.col("end_s")) & (start <= end)
-    word_ids = F.array(*[F.lit(s.word_id).cast("bigint") for s in searches])
-    grid = (
-        areas_df.select(F.col("area_id").cast("bigint").alias("area_id"), F.explode(F.when(inside, days)).alias("day"))
-        .withColumn("day", F.date_from_unix_date("day").cast("string"))
-        .withColumn("word_id", F.explode(word_ids))
-    )
+    grid = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"), F.explode(F.when(inside, days)).alias("day"))
+    grid = _with_each_word(grid.withColumn("day", F.date_from_unix_date("day").cast("string")), searches)
     return grid.join(counted, ["area_id", "word_id", "day"], "left").select(
         "area_id", "word_id", "day", F.coalesce("occurrences", F.lit(0).cast("bigint")).alias("occurrences")
     )

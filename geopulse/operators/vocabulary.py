@@ -11,7 +11,7 @@ from geopulse.operators.posts import spread
 from geopulse.sources.tables import Area
 
 
-def area_vocabulary(posts: DataFrame, areas: list[Area]) -> DataFrame:
+def area_vocabulary(posts: DataFrame, areas: list[Area] | DataFrame) -> DataFrame:
     """area_id, word, occurrences, n_tweets for every word in posts an area keeps.
 
     Words are the text's tokens and the whole hashtags, both normalized.

@@ -149,7 +149,7 @@ def region_count_batch(spark: SparkSession, data_dir: str, table: str = tables.T
     """Stored posts inside every saved area, each with its own circle and interval."""
     posts = post_view(tables.read_table(spark, data_dir, table), with_tags=False)
     areas_df = tables.watch_areas(spark, data_dir)
-    return batch.region_count_batch(posts, areas_df, tables.load_areas(areas_df))
+    return batch.region_count_batch(posts, areas_df, tables.areas_for_all(areas_df))
 
 REGION_COUNT_BATCH_SQL = """
 WITH p AS (

@@ -175,9 +175,9 @@ def word_frequency_by_day_regex(
 def word_frequency_batch(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Occurrences for every pair of saved area and saved search, in one job."""
     areas_df = tables.watch_areas(spark, data_dir)
-    searches = tables.load_searches(tables.watch_words(spark, data_dir))
-    posts = _posts(spark, data_dir, with_tags=any(s.include_hashtags for s in searches), table=table)
-    return batch.word_frequency_batch(posts, areas_df, tables.load_areas(areas_df), searches)
+    searches = tables.searches_for_all(tables.watch_words(spark, data_dir))
+    posts = _posts(spark, data_dir, table=table)
+    return batch.word_frequency_batch(posts, areas_df, tables.areas_for_all(areas_df), searches)
 
 
 def word_frequency_by_day_batch(
@@ -186,9 +186,9 @@ def word_frequency_by_day_batch(
     table: str = tables.TWEET_DOCS,
 ) -> DataFrame:
     """Daily occurrences for every pair of saved area and saved search."""
-    areas = tables.load_areas(tables.watch_areas(spark, data_dir))
-    searches = tables.load_searches(tables.watch_words(spark, data_dir))
-    posts = _posts(spark, data_dir, with_tags=any(s.include_hashtags for s in searches), table=table)
+    areas = tables.areas_for_all(tables.watch_areas(spark, data_dir))
+    searches = tables.searches_for_all(tables.watch_words(spark, data_dir))
+    posts = _posts(spark, data_dir, table=table)
     return batch.word_frequency_by_day_batch(posts, areas, searches)
 
 
@@ -197,12 +197,12 @@ def word_frequency_by_day_batch_zero_days(
 ) -> DataFrame:
     """Daily occurrences for every pair, with a 0 for days without posts, for charts."""
     areas_df = tables.watch_areas(spark, data_dir)
-    searches = tables.load_searches(tables.watch_words(spark, data_dir))
-    posts = _posts(spark, data_dir, with_tags=any(s.include_hashtags for s in searches), table=table)
-    return batch.word_frequency_every_day_batch(posts, areas_df, tables.load_areas(areas_df), searches)
+    searches = tables.searches_for_all(tables.watch_words(spark, data_dir))
+    posts = _posts(spark, data_dir, table=table)
+    return batch.word_frequency_every_day_batch(posts, areas_df, tables.areas_for_all(areas_df), searches)
 
 
 def area_vocabulary(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Every word used inside each saved area, with its occurrences and posts."""
-    areas = tables.load_areas(tables.watch_areas(spark, data_dir))
+    areas = tables.areas_for_all(tables.watch_areas(spark, data_dir))
     return vocabulary.area_vocabulary(_posts(spark, data_dir, table=table), areas)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.functions.text import Search, normalize_value, resolve_mode
+from geopulse.functions.text import EXACT, REGEX, SUBSTRING, Search, normalize_text, normalize_value, resolve_mode
 
 TWEET_DOCS = "tweet_docs"
 TWEET_LINES = "tweet_lines"
@@ -24,6 +24,9 @@ WATCH_WORDS = "watch_words"
 # Most rows of a saved-areas or saved-searches table that jobs may bring to the
 # driver (an area is about 100 bytes, a search a short word): 10 MB at most.
 MAX_COLLECTED_PARAMETERS = 100_000
+# Most areas and searches that the jobs for all of them take as lists; beyond it
+# they stay tables.
+MAX_LISTED = 1000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -88,9 +91,17 @@ def area_from_row(row) -> Area:
     )
 
 
+AREA_COLUMNS = ["area_id", "lon", "lat", "radius_m", "start_s", "end_s"]
+
+
 def load_areas(areas: DataFrame) -> list[Area]:
-    cols = ["area_id", "lon", "lat", "radius_m", "start_s", "end_s"]
-    return [area_from_row(r) for r in collect_bounded(areas.select(*cols).orderBy("area_id"))]
+    return [area_from_row(r) for r in collect_bounded(areas.select(*AREA_COLUMNS).orderBy("area_id"))]
+
+
+def areas_for_all(areas: DataFrame) -> list[Area] | DataFrame:
+    """Areas for the jobs that count for all of them: a list if they are few, else the table."""
+    rows = areas.select(*AREA_COLUMNS).limit(MAX_LISTED + 1).collect()
+    return areas if len(rows) > MAX_LISTED else sorted(map(area_from_row, rows), key=lambda a: a.area_id)
 
 
 def load_area(areas: DataFrame, area_id: int) -> Area:
@@ -150,6 +161,18 @@ def load_searches(words: DataFrame) -> list[Search]:
     return [search_from_row(r) for r in resolve_searches(words)]
 
 
+def searches_for_all(words: DataFrame) -> list[Search] | DataFrame:
+    """Searches for the jobs that count all of them: a list if they are few, else a
+    table with word_id, word (normalized), mode, include_hashtags and valid."""
+    if len(words.select("word_id").limit(MAX_LISTED + 1).collect()) <= MAX_LISTED:
+        return load_searches(words)
+    word = F.coalesce(normalize_text(F.coalesce("word", F.lit(""))), F.lit(""))
+    mode = F.when(F.col("regex"), REGEX).when(F.col("match_type") == SUBSTRING, SUBSTRING).otherwise(EXACT)
+    valid = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("word")).isNotNull()
+    found = words.select(F.col("word_id").cast("bigint").alias("word_id"), word.alias("word"), mode.alias("mode"), F.coalesce("include_hashtags", F.lit(False)).alias("include_hashtags"))
+    return found.withColumn("valid", valid)
+
+
 def load_search(words: DataFrame, word_id: int) -> Search:
     found = load_searches(words.where(F.col("word_id") == F.lit(word_id)))
     if len(found) != 1:

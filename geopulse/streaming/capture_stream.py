@@ -196,7 +196,7 @@ def latest_values(spark: SparkSession, changelog: str, keys: dict[str, str], val
 def region_count_stream(
     spark: SparkSession,
     landing: str | DataFrame,
-    areas: list[Area],
+    areas: list[Area] | DataFrame,
     changelog: str,
     checkpoint: str,
     until_caught_up: bool = True,
@@ -214,7 +214,7 @@ def region_counts(spark: SparkSession, areas_df: DataFrame, changelog: str) -> D
     """area_id, n_tweets for every saved area from a region-count changelog."""
     current = latest_values(spark, changelog, {"area_id": "bigint"}, "n_tweets")
     all_areas = areas_df.select(F.col("area_id").cast("bigint").alias("area_id"))
-    return all_areas.join(F.broadcast(current), "area_id", "left").select(
+    return all_areas.join(current, "area_id", "left").select(
         "area_id", F.coalesce(F.col("n_tweets"), F.lit(0).cast("bigint")).alias("n_tweets")
     )
 

@@ -1,9 +1,14 @@
 """All-areas and all-searches jobs against one-area, one-search jobs run one by one."""
 
+import os
+from dataclasses import astuple
+
 import pytest
 from pyspark.sql import functions as F
 
+from geopulse.functions.text import Search
 from geopulse.operators import batch, frequency
+from geopulse.operators.matching import with_normalized, with_tokens
 from geopulse.operators.posts import post_view
 from geopulse.sources import tables
 from geopulse.sources.sinks import session_conf
@@ -44,13 +49,35 @@ def test_word_frequency_batch_and_daily(inputs):
             assert sums.get((a.area_id, s.word_id), 0) == one
 
 
-def test_search_chunks_give_the_same_totals(inputs, monkeypatch):
+@pytest.mark.parametrize("by_day", [False, True])
+def test_joined_searches_give_the_same_totals(spark, inputs, monkeypatch, by_day):
     posts, areas_df, areas, searches = inputs
-    picked = [a for a in areas if a.area_id in (1, 2)]
-    one_pass = sorted(map(tuple, batch.word_frequency_batch(posts, areas_df, picked, searches).collect()))
-    monkeypatch.setattr(batch, "MAX_SEARCHES_PER_PASS", 5)
-    chunked = sorted(map(tuple, batch.word_frequency_batch(posts, areas_df, picked, searches).collect()))
-    assert chunked == one_pass
+
+    def count(areas, searches):
+        found = batch.word_frequency_by_day_batch(posts, areas, searches) if by_day else batch.word_frequency_batch(posts, areas_df, areas, searches)
+        return sorted(map(tuple, found.collect()))
+
+    columns = count(areas, searches)
+    monkeypatch.setattr(tables, "MAX_LISTED", 5)
+    table = tables.searches_for_all(tables.watch_words(spark, os.path.dirname(areas_df.inputFiles()[0])))
+    assert {tuple(r)[:4] for r in table.drop("valid").collect()} == {(s.word_id, s.word, s.mode, s.include_hashtags) for s in searches}
+    assert count(tables.areas_for_all(areas_df), table) == columns
+    monkeypatch.setattr(batch, "MAX_SEARCH_COLUMNS", 5)
+    assert count(areas, searches) == columns
+
+
+def test_a_thousand_searches_in_one_pass(spark, inputs):
+    posts, areas_df, areas, _ = inputs
+    area = next(a for a in areas if a.area_id == 2)
+    tokens = with_tokens(with_normalized(posts, tags=False)).select(F.explode("norm_tokens").alias("t")).distinct()
+    words = [r["t"] for r in tokens.orderBy(F.xxhash64("t")).limit(600).collect()]
+    searches = [Search(i, w[: 1 + i % 9] if i % 2 else w, "substring" if i % 2 else "exact", i % 3 > 0) for i, w in enumerate(words * 3)]
+    found = batch.word_frequency_batch(posts, areas_df.where("area_id = 2"), [area], searches)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [doc_id") <= 1
+    got = {r["word_id"]: r["occurrences"] for r in found.collect()}
+    assert len(got) == len(searches) > 1000 and sum(got.values()) > 0
+    for s in sorted(searches, key=lambda s: -got[s.word_id])[:6] + searches[:6]:
+        assert got[s.word_id] == frequency.word_frequency(posts, area, s).first()["occurrences"], s
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
@@ -78,8 +105,10 @@ def test_more_than_ten_thousand_areas(spark, inputs):
         tables.Area(i, -106.0 + (i % 110) * 0.02, 39.0 + (i // 110) * 0.02, 1500.0 * (1 + i % 3), 0, 2**63 - 1)
         for i in range(11_000)
     ]
-    areas_df = spark.range(len(areas)).select(F.col("id").alias("area_id"))
+    areas_df = spark.createDataFrame([(*astuple(a)[:4], 0, 2**62) for a in areas], "area_id long, lon double, lat double, radius_m double, start_s long, end_s long")
     got = {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas).collect()}
+    assert tables.areas_for_all(areas_df) is areas_df
+    assert got == {r["area_id"]: r["n_tweets"] for r in batch.region_count_batch(posts, areas_df, areas_df).collect()}
     assert len(got) == len(areas) and sum(got.values()) > 0
     busiest = sorted(areas, key=lambda a: -got[a.area_id])[:3]
     assert all(got[a.area_id] == frequency.region_count(posts, a).first()["n_tweets"] for a in [*busiest, areas[0]])
