@@ -41,8 +41,16 @@ def session_conf(spark: SparkSession, conf: dict):
                 spark.conf.set(k, v)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: list[str] | None = None,
+    page_rows: int | None = None,
+) -> None:
     writer = df.write.mode(mode).format("parquet")
+    if page_rows:
+        writer = writer.option("parquet.page.row.count.limit", page_rows)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with session_conf(df.sparkSession, WRITE_CONF):

@@ -1,8 +1,9 @@
 """The day-and-place layout: same answers as the raw table, and the plan prunes."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from geopulse.operators import frequency, layout
+from geopulse.operators import frequency, inspect, layout
 from geopulse.operators.posts import post_view
 from geopulse.sources import tables
 
@@ -63,3 +64,26 @@ def test_jobs_read_a_named_layout_table(spark, sf01, tmp_path):
     assert sorted(words.word_frequency_batch(spark, folder, table="tweet_posts").collect()) == sorted(
         words.word_frequency_batch(spark, sf01).collect()
     )
+
+
+def test_place_key_takes_bits_in_turn(spark):
+    places = [(-180.0, -90.0), (180.0, 90.0), (-105.27, 40.01), (179.99, -0.5), (0.0, 0.0)]
+    rows = spark.createDataFrame(places, "lon double, lat double").select("lon", "lat", layout.place_key(F.col("lon"), F.col("lat")).alias("k"))
+    for lon, lat, key in rows.collect():
+        x, y = int((lon + 180) / 360 * (2**31 - 1)), int((lat + 90) / 180 * (2**31 - 1))
+        assert key == sum((x >> b & 1) << (2 * b + 1) | (y >> b & 1) << (2 * b) for b in range(31))
+    odd = spark.createDataFrame([(None, 1.0), (1.0, 91.0), (float("nan"), 0.0)], "lon double, lat double")
+    assert [r[0] for r in odd.select(layout.place_key(F.col("lon"), F.col("lat"))).collect()] == [None] * 3
+
+
+def test_a_small_circle_reads_few_rows_of_its_day(spark, tmp_path):
+    # Made-up posts on an even grid of places, all of one day.
+    grid = spark.range(40_000).select(
+        (F.col("id") % 200 * 0.1).alias("lon"), (F.floor(F.col("id") / 200) * 0.1).alias("lat"),
+        F.timestamp_seconds(F.lit(1000)).alias("timestamp"), F.to_date(F.lit("1970-01-01")).alias("day"),
+    )
+    layout.write_clustered(grid.repartition(4), str(tmp_path / "grid"))
+    area = tables.Area(1, 10.0, 10.0, 30_000.0, 0, 2000)
+    counted, read = inspect.collect_with_rows_read(frequency.region_count(spark.read.parquet(str(tmp_path / "grid")), area))
+    assert counted[0]["n_tweets"] == frequency.region_count(grid, area).first()[0] > 20
+    assert read <= 2500
