@@ -13,8 +13,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from geopulse.functions.text import REGEX, SUBSTRING, Search
-from geopulse.operators import batch, frequency, matching, vocabulary
+from geopulse.operators import batch, frequency, matching, vocabulary, word_index
 from geopulse.operators.posts import post_view
+from geopulse.session import new_output_dir
 from geopulse.sources import tables
 
 
@@ -206,3 +207,11 @@ def area_vocabulary(spark: SparkSession, data_dir: str, table: str = tables.TWEE
     """Every word used inside each saved area, with its occurrences and posts."""
     areas = tables.areas_for_all(tables.watch_areas(spark, data_dir))
     return vocabulary.area_vocabulary(_posts(spark, data_dir, table=table), areas)
+
+
+def build_word_index(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
+    """Write the index from words to posts, with time and place, and read it back."""
+    path = new_output_dir(spark, "word-index")
+    posts = _posts(spark, data_dir, table=table)
+    word_index.write_word_index(posts, path)
+    return spark.read.schema(word_index.word_index(posts).schema).parquet(path)
