@@ -19,6 +19,10 @@ from geopulse.llm.common import pieces
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+# Largest table of counts, and most trigrams in one, and trigrams added at a time without.
+MOST_CELLS = 1 << 24
+MOST_TRIGRAMS = 1 << 16
+BLOCK_TRIGRAMS = 1 << 13
 
 
 class Encoder:
@@ -26,14 +30,15 @@ class Encoder:
 
     def __init__(self, dimensions: int = DIMENSIONS):
         self.dimensions = dimensions
-        self.letters: dict[int, np.ndarray] = {}
+        self.letters: dict[tuple[int, int], np.ndarray] = {}
         self.is_letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
-    def letter(self, code: int) -> np.ndarray:
-        """The letter's own vector: the same in every worker, as its code seeds it."""
-        if code not in self.letters:
-            self.letters[code] = np.random.default_rng(code).integers(0, 2, self.dimensions, dtype=np.int8) * 2 - 1
-        return self.letters[code]
+    def letter(self, code: int, turn: int = 0) -> np.ndarray:
+        """The letter's own vector, the same in every worker, as its code seeds it; turned by some places."""
+        if (code, turn) not in self.letters:
+            own = np.random.default_rng(code).integers(0, 2, self.dimensions, dtype=np.int8) * 2 - 1
+            self.letters[code, turn] = np.roll(own, turn)
+        return self.letters[code, turn]
 
     def encode(self, texts: list[str | None]) -> np.ndarray:
         """A row per text, scaled to length 1; all 0 for a text without letters.
@@ -54,19 +59,37 @@ class Encoder:
             if not len(trigrams):
                 continue
             distinct, which = np.unique(trigrams, return_inverse=True)
-            counts = np.bincount(piece * len(distinct) + which, minlength=len(group) * len(distinct))
-            vectors = self._bind(distinct)
-            sums = counts.reshape(-1, len(distinct))[: len(group)].astype(np.float32) @ vectors
+            few = len(distinct) <= MOST_TRIGRAMS and len(group) * len(distinct) <= MOST_CELLS
+            sums = (self._sum_by_counts if few else self._sum_in_blocks)(distinct, which, piece, len(group))
             np.add.at(out, [index for index, *_ in group], sums)
         length = np.linalg.norm(out, axis=1, keepdims=True)
         return out / np.where(length > 0, length, 1)
 
+    def _sum_by_counts(self, distinct: np.ndarray, which: np.ndarray, piece: np.ndarray, pieces: int) -> np.ndarray:
+        """The trigrams' vectors added up for each piece, through a table of counts."""
+        counts = np.bincount(piece * len(distinct) + which, minlength=pieces * len(distinct))
+        return counts.reshape(-1, len(distinct))[:pieces].astype(np.float32) @ self._bind(distinct)
+
+    def _sum_in_blocks(self, distinct: np.ndarray, which: np.ndarray, piece: np.ndarray, pieces: int) -> np.ndarray:
+        """The same sums for scripts with many letters or many short texts, whose
+        table would be large and nearly empty: a block of trigrams at a time."""
+        sums = np.zeros((pieces, self.dimensions), dtype=np.float32)
+        order = np.argsort(which, kind="stable")
+        for at in range(0, len(order), BLOCK_TRIGRAMS):
+            block = order[at : at + BLOCK_TRIGRAMS]
+            low, high = which[block[0]], which[block[-1]]
+            vectors = self._bind(distinct[low : high + 1])
+            block = block[np.argsort(piece[block], kind="stable")]
+            some, starts = np.unique(piece[block], return_index=True)
+            sums[some] += np.add.reduceat(vectors[which[block] - low], starts)
+        return sums
+
     def _bind(self, trigrams: np.ndarray) -> np.ndarray:
         mask = (1 << 21) - 1
         bound = np.ones((len(trigrams), self.dimensions), dtype=np.int8)
         for place, shift in enumerate((42, 21, 0)):
             codes, which = np.unique(trigrams >> shift & mask, return_inverse=True)
-            bound *= np.stack([np.roll(self.letter(int(c)), 2 - place) for c in codes])[which]
+            bound *= np.stack([self.letter(int(c), 2 - place) for c in codes])[which]
         return bound.astype(np.float32)
 
 
