@@ -91,7 +91,11 @@ class PassageIndex:
         self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
 
     def find(self, texts: list[str | None]) -> list[list[dict]]:
-        """For each text the passages in it, each once, with edits and place."""
+        """For each text the passages in it, each once, with edits and place.
+
+        In order of item_id, NULL last. Of passages that share an item_id, the one
+        with the fewest edits counts.
+        """
         found: list[dict[int, dict]] = [{} for _ in texts]
         if not len(self.grams):
             return [[] for _ in texts]
@@ -120,7 +124,7 @@ class PassageIndex:
                 if distance <= budget and not (known and known["distance"] <= distance):
                     place = {"start": offset + start + begin, "end": offset + start + end}
                     found[index][self.ids[item]] = {"item_id": self.ids[item], "distance": distance, **place}
-        return [[f[i] for i in sorted(f)] for f in found]
+        return [[f[i] for i in sorted(f, key=lambda i: (i is None, i))] for f in found]
 
     def _shared(self, item: int, region: str) -> int:
         """The passage's q-grams that occur in the region, each place in the
