@@ -1,9 +1,11 @@
-"""Jobs that remove or merge stored posts, each writing a new table version."""
+"""Jobs that remove, merge or correct stored posts, each writing a new table version."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from geopulse.operators.corrections import corrected_location, is_swapped
 from geopulse.operators.deletions import without_deleted
 from geopulse.operators.merging import merge_repeated
 from geopulse.session import new_output_dir
@@ -26,6 +28,23 @@ def merge_repeated_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "id", "n_copies", "text", "timestamp", "location")
 
 
+def correct_places(stored: DataFrame, root: str, source: str) -> sinks.Version:
+    """Publish ``stored`` with swapped places put right, as a version of the table at
+    ``root`` that records how many rows were looked at and corrected."""
+    seen = Observation("places")
+    marked = stored.withColumn("corrected", is_swapped()).withColumn("location", corrected_location())
+    marked = marked.observe(seen, F.count("*").alias("inspected"), F.count_if("corrected").alias("updated"))
+    return sinks.publish_version(marked, root, source, counts=lambda: (seen.get["inspected"], seen.get["updated"]))
+
+
+def correct_swapped_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put right the places that an earlier load stored with latitude first."""
+    docs = tables.tweet_docs(spark, data_dir)
+    version = correct_places(docs, new_output_dir(spark, "places"), tables.table_path(data_dir, tables.TWEET_DOCS))
+    stored = sinks.read_version(spark, version, docs.withColumn("corrected", F.lit(False)).schema)
+    return stored.select("doc_id", "corrected", "location")
+
+
 MERGE_REPEATED_TWEETS_SQL = """
 SELECT min(doc_id) AS doc_id, id, CAST(count(*) AS BIGINT) AS n_copies,
        arg_min(text, doc_id) FILTER (WHERE text IS NOT NULL) AS text,

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopulse.operators import batch, filters, frequency, inspect, layout
-from geopulse.operators.posts import post_view
+from geopulse.operators import batch, density, filters, frequency, inspect, layout
+from geopulse.operators.posts import lat_column, lon_column, post_view
 from geopulse.session import new_output_dir
 from geopulse.sources import tables
 
@@ -145,6 +145,12 @@ def region_count_clustered(spark: SparkSession, data_dir: str, area_id: int = 1)
     return batch.literal_table(spark, results, "layout string, n_tweets bigint, rows_read bigint")
 
 
+def post_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and authors by day and map cell at every zoom level."""
+    docs = tables.tweet_docs(spark, data_dir)
+    return density.post_density(docs.select("user_id", "timestamp", lon_column(docs).alias("lon"), lat_column(docs).alias("lat")))
+
+
 def region_count_batch(spark: SparkSession, data_dir: str, table: str = tables.TWEET_DOCS) -> DataFrame:
     """Stored posts inside every saved area, each with its own circle and interval."""
     posts = post_view(tables.read_table(spark, data_dir, table), with_tags=False)
