@@ -163,6 +163,24 @@ def test_shards_are_balanced_and_keep_copies_together(docs, texts):
     assert {r["shard"] for r in docs.where("doc_id = 3").withColumn("shard", sharding.kd_shards(docs, shards=6)).collect()} <= {r["shard"] for r in small}
 
 
+def test_repeated_texts_share_a_shard_unless_they_fill_it(spark):
+    copies = {sentence(30): 3 for _ in range(60)} | {sentence(31): 200}
+    rows = [(i, t, f"l{i % 7}", f"s{i % 5}") for i, t in enumerate(t for t, n in copies.items() for _ in range(n))]
+    found = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    held, where = Counter(), defaultdict(set)
+    for r in found.withColumn("shard", sharding.kd_shards(found, shards=7)).collect():
+        held[r["shard"]] += 1
+        where[r["text"]].add(r["shard"])
+    assert len(held) == 7 and max(held.values()) <= 1.3 * min(held.values())
+    assert sorted(len(where[t]) > 1 for t in copies) == [False] * 60 + [True]
+
+
+@pytest.mark.parametrize("shards", [1, 2, 3, 24, 2000])
+def test_every_shard_is_one_leaf(shards):
+    tree = sharding.Tree(shards)
+    assert sorted(tree.first[n] for n, held in enumerate(tree.shards) if held == 1) == list(range(shards))
+
+
 def test_sketches_estimate_likeness(spark):
     words = [sentence(1500).split() for _ in range(2)]
     a, b = " ".join(words[0]), " ".join(words[0][:750] + words[1][:750])
