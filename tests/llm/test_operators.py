@@ -336,6 +336,22 @@ def test_replies_follow_what_they_quote(spark):
     assert [(r["n_quotes"], r["n_linked"]) for r in rows][2:4] == [(2, 2), (1, 0)]
 
 
+def test_parts_of_passages_link_to_the_latest_earlier_message(spark, monkeypatch):
+    monkeypatch.setattr(quotation, "TURNS_AT_ONCE", 3)
+    rng = random.Random(3)
+    said = ["Yes.", "No.", "One line.\nAnother one.", "Is it so? It is.", "第一。第二。"]
+    parts = ["yes.", "no.", "one line.", "another one.", "one line. another one.", "is it so?", "it is.", "is it so? it is.", "第一。", "第二。", "第一。第二。", "never said."]
+    rows, own, expected = [], [], []
+    for turn in range(60):
+        quote, text = rng.choice(parts), rng.choice(said)
+        earlier = [t for t, words in enumerate(own) if quote in words.lower().replace("\n", " ")]
+        expected.append(earlier[-1] if earlier else None)
+        rows.append((1, turn, "a", f"> {quote}\n{text}"))
+        own.append(text)
+    got = quotation.link_replies(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert [r["reply_to"] for r in sorted(got.collect(), key=lambda r: r["turn"])] == expected
+
+
 def test_long_reply_chains_reach_their_root(spark):
     lines = [f"line {i} of the thread" for i in range(45)]
     rows = [(1, i, "a", (f"> {lines[i - 1]}\n" if i else "") + lines[i]) for i in range(45)]
